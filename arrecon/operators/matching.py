@@ -126,6 +126,11 @@ def matched_totals(tx: DataFrame) -> DataFrame:
     )
 
 
+def _keyed_totals(totals: DataFrame) -> DataFrame:
+    """Matched totals keyed by ``settlement_id``, a fresh column, ready to join ledger rows."""
+    return totals.select(F.col("match_id").alias("settlement_id"), "matched_amount")
+
+
 def settlement_dates(tx: DataFrame) -> DataFrame:
     """Earliest non-NULL value date per id, over rows of any type or status."""
     return (
@@ -178,14 +183,14 @@ def imbalanced_settlements(
     totals = matched_totals(tx) if totals is None else totals
     settlements = _branch_filter(live_settlements(tx), params)
     settlements = on_control_account(settlements, ledger_accounts)
-    joined = settlements.join(totals, settlements["id"] == totals["match_id"], "left")
+    joined = settlements.join(_keyed_totals(totals), F.col("id") == F.col("settlement_id"), "left")
     zero = F.lit(0)
     cond = F.abs(round_money(F.coalesce(F.col("amount_dc"), zero))) != F.abs(
         round_money(F.coalesce(F.col("matched_amount"), zero))
     )
     if params.net_receipts:
-        cond = cond & F.col("match_id").isNull()
-    kept = join_customer(joined.where(cond).drop("match_id"), accounts)
+        cond = cond & F.col("settlement_id").isNull()
+    kept = join_customer(joined.where(cond).drop("settlement_id"), accounts)
     return kept.select(
         "id",
         F.col("value_date").alias("invoice_date"),
@@ -287,7 +292,7 @@ def settlement_residuals(
     """
     totals = matched_totals(tx) if totals is None else totals
     settlements = _branch_filter(live_settlements(tx).where(non_blank("entry_number")), params)
-    settlements = settlements.join(totals, settlements["id"] == totals["match_id"], "inner")
+    settlements = settlements.join(_keyed_totals(totals), F.col("id") == F.col("settlement_id"), "inner")
     joined = join_customer(settlements, accounts)
     zero = F.lit(0)
     m = F.col("matched_amount")
@@ -317,16 +322,16 @@ def settlement_residuals(
 
 def unallocated_receipts(tx: DataFrame) -> DataFrame:
     """Live settlements that no posted term is matched to."""
-    matched_ids = posted_terms(tx).where(F.col("match_id").isNotNull()).select("match_id")
-    s = live_settlements(tx)
-    return s.join(matched_ids, s["id"] == matched_ids["match_id"], "left_anti")
+    matched_ids = posted_terms(tx).where(F.col("match_id").isNotNull()).select(
+        F.col("match_id").alias("settlement_id")
+    )
+    return live_settlements(tx).join(matched_ids, F.col("id") == F.col("settlement_id"), "left_anti")
 
 
 def partly_allocated_receipts(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Live settlements with matched terms whose rounded total differs from the receipt."""
     totals = matched_totals(tx) if totals is None else totals
-    s = live_settlements(tx)
-    joined = s.join(totals, s["id"] == totals["match_id"], "inner")
+    joined = live_settlements(tx).join(_keyed_totals(totals), F.col("id") == F.col("settlement_id"), "inner")
     unallocated = (
         round_money(F.coalesce(F.col("amount_dc"), F.lit(0))) - F.coalesce(F.col("matched_amount"), F.lit(0))
     ).cast(CENTS_TOTAL)

@@ -19,9 +19,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error when it is unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
