@@ -29,7 +29,8 @@ from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports
 from arrecon.session import job_dir
 from arrecon.sources.load import ledger_load as load_tables
-from arrecon.sources.scan import Ledger, scan_accounts, scan_ledger_accounts, scan_transactions, table_path
+from arrecon.sources import scan
+from arrecon.sources.scan import Ledger, table_path
 
 REPORT = ReportParams()
 AT_CUTOFF = at_cutoff(REPORT_CUTOFF)
@@ -42,19 +43,19 @@ def _ledger(spark: SparkSession, base: str) -> Ledger:
 # ------------------------------------------------------------------ scans
 
 
-def scan_transactions_job(spark: SparkSession, base: str) -> DataFrame:
+def scan_transactions(spark: SparkSession, base: str) -> DataFrame:
     """The ledger exactly as stored, schema checked."""
-    return scan_transactions(spark, table_path(base, "bank_transactions"))
+    return scan.scan_transactions(spark, table_path(base, "bank_transactions"))
 
 
-def scan_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+def scan_accounts(spark: SparkSession, base: str) -> DataFrame:
     """The partner master exactly as stored, schema checked."""
-    return scan_accounts(spark, table_path(base, "accounts"))
+    return scan.scan_accounts(spark, table_path(base, "accounts"))
 
 
-def scan_ledger_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+def scan_ledger_accounts(spark: SparkSession, base: str) -> DataFrame:
     """The chart of accounts exactly as stored, schema checked."""
-    return scan_ledger_accounts(spark, table_path(base, "ledger_accounts"))
+    return scan.scan_ledger_accounts(spark, table_path(base, "ledger_accounts"))
 
 
 # ------------------------------------------------------------------ ledger filters
