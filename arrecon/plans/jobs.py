@@ -28,6 +28,7 @@ from arrecon.operators.upsert import latest_rows
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports
 from arrecon.session import job_dir
+from arrecon.streaming import ledger_streams as streams
 from arrecon.sources.load import ledger_load as load_tables
 from arrecon.sources import scan
 from arrecon.sources.scan import Ledger, table_path
@@ -480,5 +481,40 @@ def ledger_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     return latest_rows(_ledger(spark, base).raw_tx)
 
 
+# ------------------------------------------------------------------ streams
+
+LEDGER_FILE = "bank_transactions.parquet"
+
+
+def matched_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Matched totals kept current while the ledger arrives as a stream."""
+    work = job_dir(spark, "matched_totals_stream", base)
+    return streams.matched_totals_stream(spark, base, LEDGER_FILE, work)
+
+
+def ledger_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per transaction id, kept while the ledger arrives as a stream."""
+    work = job_dir(spark, "ledger_upsert_stream", base)
+    return streams.ledger_upsert_stream(spark, base, LEDGER_FILE, work)
+
+
+def active_debtors_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The active-debtor list at the cutoff, kept while the ledger arrives as a stream."""
+    ledger = _ledger(spark, base)
+    work = job_dir(spark, "active_debtors_stream", base)
+    return streams.active_debtors_stream(
+        spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT_CUTOFF
+    )
+
+
+def receivables_fact_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The invoice fact table, kept while the ledger arrives as a stream."""
+    ledger = _ledger(spark, base)
+    work = job_dir(spark, "receivables_fact_stream", base)
+    return streams.receivables_fact_stream(
+        spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]
 del FACT_COLUMNS, fact_measures, CENTS_TOTAL
