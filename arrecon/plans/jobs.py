@@ -24,9 +24,8 @@ from arrecon.functions.rules import (
 )
 from arrecon.operators import balances, matching, quality, rollup
 from arrecon.operators.fact import FACT_COLUMNS, fact_measures, receivables_fact as build_fact, receivables_items
-from arrecon.operators.upsert import latest_rows
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
-from arrecon.plans import reports
+from arrecon.plans import reports, runs
 from arrecon.session import job_dir
 from arrecon.streaming import ledger_streams as streams
 from arrecon.sources.load import ledger_load as load_tables
@@ -477,8 +476,14 @@ def ledger_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per transaction id, the latest change winning."""
-    return latest_rows(_ledger(spark, base).raw_tx)
+    """Merge the ledger extract into the current ledger table: one row per id, the latest change winning."""
+    work = job_dir(spark, "ledger_latest_upsert", base)
+    return runs.merge_ledger_batch(spark, _ledger(spark, base).raw_tx, work)
+
+
+def receivables_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """The scheduled report run: typed tables, fact table, debtor list and city report, all written."""
+    return runs.receivables_report_run(spark, base, job_dir(spark, "receivables_report_run", base), REPORT)
 
 
 # ------------------------------------------------------------------ streams

@@ -8,8 +8,6 @@ never appends a second copy.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +38,7 @@ def ledger_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFr
         frames[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
     counts = []
     for name, df in frames.items():
-        target = posixpath.join(target_dir, name)
+        target = table_path(target_dir, name)
         seen = Observation(f"load_{name}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
         rows_read = seen.get["rows"]
