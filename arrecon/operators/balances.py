@@ -70,6 +70,33 @@ def overdue_balances(groups: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+# Upper bounds, in days past due, of the ageing buckets after "not due"; the last is open-ended.
+AGEING_BOUNDS = (30, 60, 90)
+
+
+def ageing_buckets(groups: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Open balance per debtor split by days past due at the report date.
+
+    A group is not due when its last due day is the report day or later, or
+    unknown; otherwise it falls in 1-30, 31-60, 61-90 or over 90 days past
+    due.  One aggregation with a conditional sum per bucket, so every bucket
+    is summed map-side in the same pass.
+    """
+    report_day = F.lit(as_of.date())
+    late = F.datediff(report_day, F.to_date("due_date"))
+    saldo = open_balance()
+    buckets = {"not_due": F.coalesce(late <= 0, F.lit(True))}
+    low = 1
+    for high in AGEING_BOUNDS:
+        buckets[f"days_{low}_{high}"] = late.between(low, high)
+        low = high + 1
+    buckets[f"days_over_{AGEING_BOUNDS[-1]}"] = late > AGEING_BOUNDS[-1]
+    return groups.groupBy("debtor_number").agg(
+        *[F.sum(F.when(cond, saldo)).cast(AMOUNT).alias(name) for name, cond in buckets.items()],
+        F.sum(saldo).cast(AMOUNT).alias("saldo"),
+    )
+
+
 def debtor_open_totals(groups: DataFrame) -> DataFrame:
     """Per debtor: invoice groups, open groups, summed balance and the credit limit check.
 

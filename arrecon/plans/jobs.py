@@ -334,6 +334,11 @@ def debtor_open_totals(spark: SparkSession, base: str) -> DataFrame:
     return balances.debtor_open_totals(_term_groups(spark, base))
 
 
+def ageing_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """Open balance per customer by days past due at the report date."""
+    return balances.ageing_buckets(_term_groups(spark, base), REPORT_AS_OF)
+
+
 def days_outstanding_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of days outstanding per customer."""
     return balances.days_outstanding_percentiles(balances.days_outstanding(_term_groups(spark, base)))
