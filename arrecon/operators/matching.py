@@ -140,15 +140,19 @@ def settlement_dates(tx: DataFrame) -> DataFrame:
     )
 
 
-def with_settlement_date(terms: DataFrame, tx: DataFrame, params: ReportParams) -> DataFrame:
+def with_settlement_date(
+    terms: DataFrame, tx: DataFrame, params: ReportParams, dates: DataFrame | None = None
+) -> DataFrame:
     """Add ``active_date``: the matched row's value date, else ``as_of``; and ``found``.
 
     The lookup keeps the row count: ``settlement_dates`` has one row per id.
-    Open terms have no key; rather than hash all of them to the one partition
-    of NULL, their own id stands in as the shuffle key and the extra
-    condition keeps them from matching anything.
+    ``dates`` may hold those dates already (a stream keeps them as state);
+    it must cover every matched id of ``terms``.  Open terms have no key;
+    rather than hash all of them to the one partition of NULL, their own id
+    stands in as the shuffle key and the extra condition keeps them from
+    matching anything.
     """
-    dates = settlement_dates(tx).withColumnRenamed("id", "_sd_id")
+    dates = (settlement_dates(tx) if dates is None else dates).withColumnRenamed("id", "_sd_id")
     key = F.coalesce(terms["match_id"], terms["id"])
     joined = terms.join(
         dates, (key == dates["_sd_id"]) & terms["match_id"].isNotNull(), "left"
@@ -238,16 +242,19 @@ def eligible_terms(tx: DataFrame, accounts: DataFrame, params: ReportParams = Re
 
 
 def invoice_terms(
-    tx: DataFrame, accounts: DataFrame, params: ReportParams = ReportParams()
+    tx: DataFrame,
+    accounts: DataFrame,
+    params: ReportParams = ReportParams(),
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Posted terms of eligible customers as report lines, dated by their settlement.
 
     Matched terms of type Y or Z are dropped.  ``active_date`` is the value
-    date of the row the match points at, else ``as_of``.  The exchange rate is
-    inverted here.
+    date of the row the match points at, else ``as_of``; ``dates`` may give
+    the settlement dates precomputed.  The exchange rate is inverted here.
     """
     terms = eligible_terms(tx, accounts, params)
-    dated = with_settlement_date(classify_amounts(terms), tx, params)
+    dated = with_settlement_date(classify_amounts(terms), tx, params, dates)
     return dated.select(
         "id",
         "invoice_date",

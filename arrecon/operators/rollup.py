@@ -93,12 +93,16 @@ def invoice_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
-def residual_items(residuals: DataFrame, align_parties: bool = False) -> DataFrame:
+def residual_items(
+    residuals: DataFrame, align_parties: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Settlement remainders as items.
 
     The source report appends remainders with the debtor and creditor columns
     in swapped positions, so a remainder's debtor column carries the
     creditor number.  ``align_parties`` keeps each number in its own column.
+    ``carry`` names columns of ``residuals`` passed through after the item
+    columns.
     """
     debtor, creditor = ("debtor_number", "creditor_number")
     if not align_parties:
@@ -127,6 +131,7 @@ def residual_items(residuals: DataFrame, align_parties: bool = False) -> DataFra
         "amount_tc",
         "tc_code",
         F.lit(None).cast("double").alias("exchange_rate"),
+        *carry,
     )
 
 

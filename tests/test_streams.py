@@ -24,7 +24,12 @@ def ledger(spark, small_dir):
 
 def _slices(ledger, n):
     """The raw ledger cut into ``n`` disjoint slices that together hold every row."""
-    keyed = ledger.raw_tx.withColumn("_slice", F.pmod(F.xxhash64("id", "modified_at", "status"), F.lit(n)))
+    return _slices_of(ledger.raw_tx, n)
+
+
+def _slices_of(rows, n):
+    """``rows`` cut into ``n`` disjoint slices that together hold every row."""
+    keyed = rows.withColumn("_slice", F.pmod(F.xxhash64("id", "modified_at", "status"), F.lit(n)))
     return [keyed.where(F.col("_slice") == i).drop("_slice") for i in range(n)]
 
 
@@ -81,17 +86,38 @@ def test_active_debtors_stream_with_late_terms(spark, ledger, scratch):
     assert _rows(got) == _rows(want)
 
 
-def test_receivables_fact_stream_matches_batch(spark, ledger, scratch):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_receivables_fact_stream_with_late_terms_and_restarts(spark, data_root, scratch, tables):
+    """Settlements come first, then terms in slices, one file per trigger, over restarts.
+
+    Late terms change matched totals (settlements turn balanced or partly
+    allocated) and late settlements move the dates of terms already seen,
+    so items are rebuilt and dropped between batches.
+    """
     from arrecon.operators.fact import receivables_fact
 
+    ledger = Ledger.load(spark, os.path.join(data_root, tables))
     src, work = posixpath.join(scratch, "src"), posixpath.join(scratch, "work")
-    for part in _slices(ledger, 2):
+    is_settlement = F.rtrim("type") == "S"
+    settlements = ledger.raw_tx.where(is_settlement)
+    others = ledger.raw_tx.where(F.col("type").isNull() | ~is_settlement)
+    late, early = _slices_of(others, 2)
+    _arrive(src, early)
+    _arrive(src, settlements)
+    streams.receivables_fact_stream(
+        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, max_files_per_trigger=1
+    )
+    for part in _slices_of(late, 3):
         _arrive(src, part)
-        got = streams.receivables_fact_stream(
-            spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work
-        )
+    got = streams.receivables_fact_stream(
+        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, max_files_per_trigger=1
+    )
     want = receivables_fact(ledger.tx, ledger.accounts, ledger.ledger_accounts)
     assert _rows(got) == _rows(want)
+    again = streams.receivables_fact_stream(
+        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work
+    )
+    assert _rows(again) == _rows(want), "a rerun with no new files must change nothing"
 
 
 def test_checkpoint_folder_comes_from_the_session(spark, small_dir):
