@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrecon.functions.rules import (
@@ -183,3 +183,64 @@ def payment_method_receipts(tx: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("receipts").alias("receipts"), F.sum("amount_dc").cast(AMOUNT).alias("amount_dc"))
     )
+
+
+# Length, in days, of the trailing sales window of days sales outstanding.
+DSO_WINDOW_DAYS = 90
+
+
+def dso_by_debtor(groups: DataFrame, as_of: dt.datetime, window_days: int = DSO_WINDOW_DAYS) -> DataFrame:
+    """Days sales outstanding per debtor at the report date.
+
+    The open balance of all the debtor's invoice groups divided by what the
+    debtor was invoiced in the ``window_days`` days up to and including the
+    report day, times ``window_days``.  NULL when nothing positive was
+    invoiced in the window.  One aggregation; the window sum is conditional.
+    """
+    report_day = F.lit(as_of.date())
+    age = F.datediff(report_day, F.to_date("invoice_date"))
+    in_window = (age >= 0) & (age < window_days)
+    totals = groups.groupBy("debtor_number").agg(
+        F.sum(open_balance()).cast(AMOUNT).alias("saldo"),
+        F.sum(F.when(in_window, F.col("invoice_amount"))).cast(AMOUNT).alias("window_sales"),
+    )
+    dso = F.col("saldo").cast("double") / F.col("window_sales").cast("double") * F.lit(float(window_days))
+    return totals.withColumn("dso_days", F.when(F.col("window_sales") > 0, dso))
+
+
+def credit_limit_breaches(terms: DataFrame) -> DataFrame:
+    """First day on which each debtor's running open balance exceeded its credit line.
+
+    Every invoice term adds its invoice amount on its invoice day and, once
+    matched, takes its receipt off on its settlement day.  The changes are
+    summed per debtor and day first, map-side, so the running sum over a
+    debtor's days sorts at most one row per calendar day, however many
+    terms the debtor holds.  The credit line is the greatest among the
+    debtor's customer rows; debtors that never exceeded it are left out.
+    """
+    day = F.col("day")
+    events = terms.select(
+        "debtor_number", F.to_date("invoice_date").alias("day"), F.col("invoice_amount").alias("delta")
+    ).unionByName(
+        terms.select(
+            "debtor_number", F.to_date("active_date").alias("day"), (-F.col("receipt_paid")).alias("delta")
+        )
+    )
+    daily = (
+        events.where(day.isNotNull() & F.col("delta").isNotNull())
+        .groupBy("debtor_number", "day")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    by_day = Window.partitionBy("debtor_number").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select("debtor_number", "day", F.sum("delta").over(by_day).cast(AMOUNT).alias("balance"))
+    limits = terms.groupBy("debtor_number").agg(F.max("credit_line").alias("credit_line"))
+    over = running.join(limits, "debtor_number").where(F.col("balance") > F.col("credit_line"))
+    first = over.groupBy("debtor_number", "credit_line").agg(
+        F.min_by(F.struct("day", "balance"), "day").alias("_first")
+    )
+    return first.select(
+        "debtor_number",
+        "credit_line",
+        F.col("_first.day").alias("first_breach_day"),
+        F.col("_first.balance").alias("balance"),
+    )

@@ -339,6 +339,17 @@ def ageing_buckets(spark: SparkSession, base: str) -> DataFrame:
     return balances.ageing_buckets(_term_groups(spark, base), REPORT_AS_OF)
 
 
+def dso_by_debtor(spark: SparkSession, base: str) -> DataFrame:
+    """Days sales outstanding per customer: open balance over the last 90 days' invoicing."""
+    return balances.dso_by_debtor(_term_groups(spark, base), REPORT_AS_OF)
+
+
+def credit_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """First day each customer's running open balance exceeded its credit line."""
+    ledger = _ledger(spark, base)
+    return balances.credit_limit_breaches(matching.invoice_terms(ledger.tx, ledger.accounts, REPORT))
+
+
 def days_outstanding_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of days outstanding per customer."""
     return balances.days_outstanding_percentiles(balances.days_outstanding(_term_groups(spark, base)))
