@@ -531,7 +531,8 @@ def active_debtors_stream(spark: SparkSession, base: str) -> DataFrame:
 def receivables_fact_stream(spark: SparkSession, base: str) -> DataFrame:
     """The invoice fact table, kept while the ledger arrives as a stream."""
     ledger = _ledger(spark, base)
-    work = job_dir(spark, "receivables_fact_stream", base)
+    # The state layout is part of the folder name: state kept in another layout is never resumed.
+    work = job_dir(spark, "receivables_fact_stream", base, streams.FACT_STATE_LAYOUT)
     return streams.receivables_fact_stream(
         spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT
     )
