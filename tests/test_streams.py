@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arrecon.operators import matching
 from arrecon.operators.upsert import latest_rows
 from arrecon.plans import reports
-from arrecon.params import at_cutoff
+from arrecon.params import ReportParams, at_cutoff
 from arrecon.sources.scan import Ledger
 from arrecon.streaming import ledger_streams as streams
 from tests.compare import canonical_rows
@@ -86,8 +86,16 @@ def test_active_debtors_stream_with_late_terms(spark, ledger, scratch):
     assert _rows(got) == _rows(want)
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_receivables_fact_stream_with_late_terms_and_restarts(spark, data_root, scratch, tables):
+@pytest.mark.parametrize(
+    "tables, params",
+    [
+        ("sf0.001", ReportParams()),
+        ("odd", ReportParams()),
+        ("odd", at_cutoff(align_parties=True, net_receipts=True)),
+    ],
+    ids=["sf0.001", "odd", "odd-cutoff-aligned-net"],
+)
+def test_receivables_fact_stream_with_late_terms_and_restarts(spark, data_root, scratch, tables, params):
     """Settlements come first, then terms in slices, one file per trigger, over restarts.
 
     Late terms change matched totals (settlements turn balanced or partly
@@ -104,18 +112,17 @@ def test_receivables_fact_stream_with_late_terms_and_restarts(spark, data_root,
     late, early = _slices_of(others, 2)
     _arrive(src, early)
     _arrive(src, settlements)
-    streams.receivables_fact_stream(
-        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, max_files_per_trigger=1
-    )
+    run = dict(params=params, max_files_per_trigger=1)
+    streams.receivables_fact_stream(spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, **run)
     for part in _slices_of(late, 3):
         _arrive(src, part)
     got = streams.receivables_fact_stream(
-        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, max_files_per_trigger=1
+        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, **run
     )
-    want = receivables_fact(ledger.tx, ledger.accounts, ledger.ledger_accounts)
+    want = receivables_fact(ledger.tx, ledger.accounts, ledger.ledger_accounts, params)
     assert _rows(got) == _rows(want)
     again = streams.receivables_fact_stream(
-        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work
+        spark, src, "*.parquet", ledger.accounts, ledger.ledger_accounts, work, params=params
     )
     assert _rows(again) == _rows(want), "a rerun with no new files must change nothing"
 
