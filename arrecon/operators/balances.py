@@ -24,7 +24,7 @@ from arrecon.functions.rules import (
     paid_flag,
     payment_method_label,
 )
-from arrecon.operators.matching import invoice_terms, live_settlements, posted_terms
+from arrecon.operators.matching import customer_columns, invoice_terms, live_settlements, posted_terms
 from arrecon.operators.rollup import ITEM_KEYS, invoice_rollup
 from arrecon.params import ReportParams
 
@@ -208,36 +208,35 @@ def dso_by_debtor(groups: DataFrame, as_of: dt.datetime, window_days: int = DSO_
     return totals.withColumn("dso_days", F.when(F.col("window_sales") > 0, dso))
 
 
-def credit_limit_breaches(terms: DataFrame) -> DataFrame:
+def credit_limit_breaches(terms: DataFrame, accounts: DataFrame) -> DataFrame:
     """First day on which each debtor's running open balance exceeded its credit line.
 
     Every invoice term adds its invoice amount on its invoice day and, once
-    matched, takes its receipt off on its settlement day.  The changes are
-    summed per debtor and day first, map-side, so the running sum over a
-    debtor's days sorts at most one row per calendar day, however many
-    terms the debtor holds.  The credit line is the greatest among the
-    debtor's customer rows; debtors that never exceeded it are left out.
+    matched, takes its receipt off on its settlement day; both changes come
+    from one pass over the terms.  They are summed per debtor and day first,
+    map-side, so the running sum over a debtor's days sorts at most one row
+    per calendar day, however many terms the debtor holds.  The credit line
+    is the greatest among the debtor's eligible customer rows, the same line
+    the terms carry; debtors that never exceeded it are left out.
     """
-    day = F.col("day")
-    events = terms.select(
-        "debtor_number", F.to_date("invoice_date").alias("day"), F.col("invoice_amount").alias("delta")
-    ).unionByName(
-        terms.select(
-            "debtor_number", F.to_date("active_date").alias("day"), (-F.col("receipt_paid")).alias("delta")
+    day, delta = F.col("day"), F.col("delta")
+    changes = F.inline(
+        F.array(
+            F.struct(F.to_date("invoice_date").alias("day"), F.col("invoice_amount").alias("delta")),
+            F.struct(F.to_date("active_date").alias("day"), (-F.col("receipt_paid")).alias("delta")),
         )
     )
     daily = (
-        events.where(day.isNotNull() & F.col("delta").isNotNull())
+        terms.select("debtor_number", changes)
+        .where(day.isNotNull() & delta.isNotNull())
         .groupBy("debtor_number", "day")
         .agg(F.sum("delta").alias("delta"))
     )
     by_day = Window.partitionBy("debtor_number").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.select("debtor_number", "day", F.sum("delta").over(by_day).cast(AMOUNT).alias("balance"))
-    limits = terms.groupBy("debtor_number").agg(F.max("credit_line").alias("credit_line"))
+    limits = customer_columns(accounts).groupBy("debtor_number").agg(F.max("credit_line").alias("credit_line"))
     over = running.join(limits, "debtor_number").where(F.col("balance") > F.col("credit_line"))
-    first = over.groupBy("debtor_number", "credit_line").agg(
-        F.min_by(F.struct("day", "balance"), "day").alias("_first")
-    )
+    first = over.groupBy("debtor_number", "credit_line").agg(F.min(F.struct("day", "balance")).alias("_first"))
     return first.select(
         "debtor_number",
         "credit_line",

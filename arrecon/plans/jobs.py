@@ -347,7 +347,8 @@ def dso_by_debtor(spark: SparkSession, base: str) -> DataFrame:
 def credit_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
     """First day each customer's running open balance exceeded its credit line."""
     ledger = _ledger(spark, base)
-    return balances.credit_limit_breaches(matching.invoice_terms(ledger.tx, ledger.accounts, REPORT))
+    terms = matching.invoice_terms(ledger.tx, ledger.accounts, REPORT)
+    return balances.credit_limit_breaches(terms, ledger.accounts)
 
 
 def days_outstanding_percentiles(spark: SparkSession, base: str) -> DataFrame:

@@ -63,7 +63,7 @@ def ledger(spark):
 
 def test_credit_limit_breaches(ledger):
     terms = invoice_terms(ledger.tx, ledger.accounts, ReportParams())
-    got = sorted(tuple(r) for r in balances.credit_limit_breaches(terms).collect())
+    got = sorted(tuple(r) for r in balances.credit_limit_breaches(terms, ledger.accounts).collect())
     assert got == [
         ("1", Decimal(100), dt.date(2021, 4, 3), Decimal(130)),
         ("4", Decimal(10), dt.date(2021, 4, 2), Decimal("10.01")),
