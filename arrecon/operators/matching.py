@@ -92,7 +92,7 @@ def join_customer(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Inner join of ledger rows to every eligible customer row with their debtor number.
 
     A debtor number held by two customer rows repeats the ledger row, as the
-    source report does.  The planner broadcasts the customers while their
+    report definition does.  The planner broadcasts the customers while their
     size is under the broadcast threshold and shuffles both sides otherwise;
     adaptive execution splits the partition of a hot debtor.
     """

@@ -98,7 +98,7 @@ def residual_items(
 ) -> DataFrame:
     """Settlement remainders as items.
 
-    The source report appends remainders with the debtor and creditor columns
+    The report definition appends remainders with the debtor and creditor columns
     in swapped positions, so a remainder's debtor column carries the
     creditor number.  ``align_parties`` keeps each number in its own column.
     ``carry`` names columns of ``residuals`` passed through after the item

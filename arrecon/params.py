@@ -1,7 +1,7 @@
 """Report parameters.
 
-The source report hard-codes its dates; here they are arguments.  The
-defaults are the source report's own values.
+The report definition hard-codes its dates; here they are arguments.  The
+defaults are the report definition's own values.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class ReportParams:
     start: first processing day included when a cutoff is set.
     transaction_types: transaction types kept; ``None`` keeps all.
     align_parties: put the settlement remainders' debtor and creditor numbers
-        back in their own columns (the source report crosses them).
+        back in their own columns (the report definition crosses them).
     net_receipts: count a partly matched settlement once, keeping an
         imbalanced settlement only when no posted term is matched to it.
     """

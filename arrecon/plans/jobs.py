@@ -4,7 +4,7 @@ The folder holds the three extracts as ``bank_transactions.parquet``,
 ``accounts.parquet`` and ``ledger_accounts.parquet``.  Every function scans
 them with their declared schemas, applies one operator of the library and
 projects the columns that query promises.  Report dates default to the
-source report's own: report date 2021-05-12, cutoff 2021-05-05.
+report definition's own: report date 2021-05-12, cutoff 2021-05-05.
 """
 
 from __future__ import annotations
