@@ -24,7 +24,14 @@ from arrecon.functions.rules import (
     paid_flag,
     payment_method_label,
 )
-from arrecon.operators.matching import customer_columns, invoice_terms, live_settlements, posted_terms
+from arrecon.operators.matching import (
+    customer_columns,
+    eligible_terms,
+    invoice_terms,
+    live_settlements,
+    posted_terms,
+    with_settlement_date,
+)
 from arrecon.operators.rollup import ITEM_KEYS, invoice_rollup
 from arrecon.params import ReportParams
 
@@ -243,3 +250,29 @@ def credit_limit_breaches(terms: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("_first.day").alias("first_breach_day"),
         F.col("_first.balance").alias("balance"),
     )
+
+
+def payment_delays(tx: DataFrame, accounts: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """How late each debtor pays: settled invoice terms measured against their due day.
+
+    A term counts when it is matched to a row that exists and dates it, and
+    it has a due date; it is late by the days from its due day to that
+    settlement day (negative when paid early).  Per debtor: settled terms,
+    terms paid late, the mean and greatest days late and the amount paid
+    late.  Every aggregate is partial, so a debtor holding a third of the
+    ledger is summed map-side.
+    """
+    terms = eligible_terms(tx, accounts, params).where(F.col("match_id").isNotNull())
+    settled = with_settlement_date(terms, tx, params).where(F.col("found") & F.col("due_date").isNotNull())
+    late = F.datediff(F.to_date("active_date"), F.to_date("due_date"))
+    return (
+        settled.select("debtor_number", "amount_dc", late.alias("days_late"))
+        .groupBy("debtor_number")
+        .agg(
+            F.count(F.lit(1)).alias("settled_terms"),
+            F.count(F.when(F.col("days_late") > 0, 1)).alias("paid_late"),
+            F.avg("days_late").alias("avg_days_late"),
+            F.max("days_late").alias("max_days_late"),
+            F.sum(F.when(F.col("days_late") > 0, F.col("amount_dc"))).cast(AMOUNT).alias("amount_paid_late"),
+        )
+    )

@@ -351,6 +351,12 @@ def credit_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
     return balances.credit_limit_breaches(terms, ledger.accounts)
 
 
+def payment_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: settled invoice terms, how many were paid late and by how many days."""
+    ledger = _ledger(spark, base)
+    return balances.payment_delays(ledger.tx, ledger.accounts, REPORT)
+
+
 def days_outstanding_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of days outstanding per customer."""
     return balances.days_outstanding_percentiles(balances.days_outstanding(_term_groups(spark, base)))

@@ -1,0 +1,44 @@
+-- Per customer: settled invoice terms and how late they were paid against their due day.
+WITH tx AS (
+    SELECT * REPLACE (
+        rtrim(type) AS type, rtrim(status) AS status, rtrim(transaction_type) AS transaction_type,
+        rtrim(statement_type) AS statement_type, rtrim(payment_type) AS payment_type,
+        rtrim(entry_number) AS entry_number, rtrim(invoice_number) AS invoice_number,
+        rtrim(supplier_invoice_number) AS supplier_invoice_number, rtrim(debtor_number) AS debtor_number,
+        rtrim(creditor_number) AS creditor_number, rtrim(offset_ledger_account) AS offset_ledger_account,
+        rtrim(description) AS description, rtrim(tc_code) AS tc_code,
+        rtrim(offset_reference) AS offset_reference, rtrim(order_number) AS order_number)
+    FROM bank_transactions
+),
+acc AS (
+    SELECT * REPLACE (
+        rtrim(debtor_number) AS debtor_number, rtrim(debtor_code) AS debtor_code,
+        rtrim(account_name) AS account_name, rtrim(account_type) AS account_type,
+        rtrim(city) AS city, rtrim(country) AS country)
+    FROM accounts
+),
+posted AS (
+    SELECT * FROM tx
+    WHERE type = 'W' AND status IN ('C', 'A', 'P', 'J') AND coalesce(entry_number, '') <> ''
+),
+cust AS (
+    SELECT * FROM acc WHERE account_type = 'C' AND coalesce(debtor_code, '') <> ''
+),
+sd AS (
+    SELECT id, min(value_date) AS value_date FROM tx WHERE value_date IS NOT NULL GROUP BY id
+),
+settled AS (
+    SELECT t.debtor_number, t.amount_dc,
+           CAST(sd.value_date AS DATE) - CAST(t.due_date AS DATE) AS days_late
+    FROM posted t
+    JOIN cust c ON t.debtor_number = c.debtor_number
+    JOIN sd ON sd.id = t.match_id
+    WHERE t.transaction_type = 'K' AND t.due_date IS NOT NULL
+)
+SELECT debtor_number,
+       count(*) AS settled_terms,
+       count(*) FILTER (WHERE days_late > 0) AS paid_late,
+       avg(days_late) AS avg_days_late,
+       max(days_late) AS max_days_late,
+       sum(amount_dc) FILTER (WHERE days_late > 0) AS amount_paid_late
+FROM settled GROUP BY debtor_number

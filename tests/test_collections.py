@@ -3,8 +3,9 @@
 The partners, invoices and amounts are made up for the test.  Cases: a
 breach that a later receipt cures, an invoice paid the same day it is
 raised (no breach within the day), a balance exactly at the limit, a
-debtor without a credit line, an invoice outside the sales window and a
-debtor with only a credit note.
+debtor without a credit line, an invoice outside the sales window, a
+debtor with only a credit note, a match to a missing settlement and a
+settled term without a due date.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ LINES = [
     (8, "W", "4", "D1", day(4, 1), 10, None, {}),
     (9, "W", "4", "D2", day(4, 2), Decimal("0.01"), None, {}),
     (11, "W", "5", "E1", day(4, 1), -30, None, {}),
+    (12, "W", "3", "C3", day(4, 1), 5, 999, {}),
+    (13, "W", "3", "C4", day(4, 1), 0, 2, {"due_date": None}),
 ]
 
 # account id, debtor number, relation, name, type, city, country, credit line
@@ -76,12 +79,20 @@ def test_dso_by_debtor(ledger):
     assert {k: (r["saldo"], r["window_sales"]) for k, r in got.items()} == {
         "1": (50, 130),
         "2": (100, 300),
-        "3": (50, 10),
+        "3": (50, 15),
         "4": (Decimal("10.01"), Decimal("10.01")),
         "5": (-30, -30),
     }
     assert got["1"]["dso_days"] == pytest.approx(50 / 130 * 90)
     assert got["2"]["dso_days"] == pytest.approx(30.0)
-    assert got["3"]["dso_days"] == pytest.approx(450.0)
+    assert got["3"]["dso_days"] == pytest.approx(300.0)
     assert got["4"]["dso_days"] == pytest.approx(90.0)
     assert got["5"]["dso_days"] is None
+
+
+def test_payment_delays(ledger):
+    got = {r["debtor_number"]: tuple(r)[1:] for r in balances.payment_delays(ledger.tx, ledger.accounts).collect()}
+    assert got == {
+        "1": (1, 1, 4.0, 4, Decimal(80)),
+        "2": (1, 0, 0.0, 0, None),
+    }
