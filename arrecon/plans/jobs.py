@@ -26,7 +26,8 @@ from arrecon.operators import balances, matching, quality, rollup
 from arrecon.operators.fact import FACT_COLUMNS, fact_measures, receivables_fact as build_fact, receivables_items
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports, runs
-from arrecon.session import job_dir
+from arrecon.session import job_dir, run_dir
+from arrecon.streaming.versioned import STORE_LAYOUT
 from arrecon.streaming import ledger_streams as streams
 from arrecon.sources.load import ledger_load as load_tables
 from arrecon.sources import scan
@@ -495,18 +496,18 @@ def pay_dates_by_city_name_join(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the three extracts as typed tables below the session's checkpoint folder."""
-    return load_tables(spark, base, job_dir(spark, "ledger_load", base))
+    return load_tables(spark, base, run_dir(spark, "ledger_load", base))
 
 
 def ledger_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the ledger extract into the current ledger table: one row per id, the latest change winning."""
-    work = job_dir(spark, "ledger_latest_upsert", base)
+    work = job_dir(spark, "ledger_latest_upsert", base, STORE_LAYOUT)
     return runs.merge_ledger_batch(spark, _ledger(spark, base).raw_tx, work)
 
 
 def receivables_report_run(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled report run: typed tables, fact table, debtor list and city report, all written."""
-    return runs.receivables_report_run(spark, base, job_dir(spark, "receivables_report_run", base), REPORT)
+    return runs.receivables_report_run(spark, base, run_dir(spark, "receivables_report_run", base), REPORT)
 
 
 # ------------------------------------------------------------------ streams
@@ -516,20 +517,20 @@ LEDGER_FILE = "bank_transactions.parquet"
 
 def matched_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Matched totals kept current while the ledger arrives as a stream."""
-    work = job_dir(spark, "matched_totals_stream", base)
+    work = job_dir(spark, "matched_totals_stream", base, STORE_LAYOUT)
     return streams.matched_totals_stream(spark, base, LEDGER_FILE, work)
 
 
 def ledger_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     """One current row per transaction id, kept while the ledger arrives as a stream."""
-    work = job_dir(spark, "ledger_upsert_stream", base)
+    work = job_dir(spark, "ledger_upsert_stream", base, STORE_LAYOUT)
     return streams.ledger_upsert_stream(spark, base, LEDGER_FILE, work)
 
 
 def active_debtors_stream(spark: SparkSession, base: str) -> DataFrame:
     """The active-debtor list at the cutoff, kept while the ledger arrives as a stream."""
     ledger = _ledger(spark, base)
-    work = job_dir(spark, "active_debtors_stream", base)
+    work = job_dir(spark, "active_debtors_stream", base, STORE_LAYOUT)
     return streams.active_debtors_stream(
         spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT_CUTOFF
     )
@@ -539,7 +540,7 @@ def receivables_fact_stream(spark: SparkSession, base: str) -> DataFrame:
     """The invoice fact table, kept while the ledger arrives as a stream."""
     ledger = _ledger(spark, base)
     # The state layout is part of the folder name: state kept in another layout is never resumed.
-    work = job_dir(spark, "receivables_fact_stream", base, streams.FACT_STATE_LAYOUT)
+    work = job_dir(spark, "receivables_fact_stream", base, STORE_LAYOUT, streams.FACT_STATE_LAYOUT)
     return streams.receivables_fact_stream(
         spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT
     )

@@ -9,8 +9,10 @@ executor that wrote it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +38,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
     return posixpath.join(work_root(spark), "arrecon", job, digest)
+
+
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of ``job`` over ``inputs``, below its stable job folder.
+
+    Runs never share a folder, so no run replaces another's tables; the name
+    starts with the UTC start time, so runs list in order.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return posixpath.join(job_dir(spark, job, *inputs), f"run={stamp}-{uuid.uuid4().hex[:12]}")

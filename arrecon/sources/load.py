@@ -2,8 +2,8 @@
 
 Every extract is checked against its declared schema before anything is
 written, so a renamed or retyped column stops the load with nothing
-changed.  Tables are written with ``overwrite``: a rerun replaces them and
-never appends a second copy.
+changed.  Tables are written only into a folder that does not exist yet:
+a load never replaces or appends to tables already there.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def ledger_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFr
 
     Returns one row per table with the rows read, counted while the write
     streams through them, and the rows found in the written table.  Rows
-    pass unchanged, repeats included.
+    pass unchanged, repeats included.  A table already present in
+    ``target_dir`` stops the load with an error.
     """
     frames = {}
     for name, declared in LEDGER_SCHEMAS.items():
@@ -40,7 +41,7 @@ def ledger_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFr
     for name, df in frames.items():
         target = table_path(target_dir, name)
         seen = Observation(f"load_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         rows_read = seen.get["rows"]
         rows_written = spark.read.parquet(target).count()
         counts.append((name.lower(), rows_read, rows_written))

@@ -6,6 +6,7 @@ import os
 import posixpath
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from arrecon.operators.upsert import latest_rows
@@ -26,8 +27,27 @@ def test_ledger_load_copies_every_row(spark, small_dir, scratch):
     for name, (read, written) in rows.items():
         stored = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).count()
         assert read == written == stored
-    again = ledger_load(spark, small_dir, scratch)
-    assert _rows(again) == _rows(out), "a rerun overwrites, never appends"
+    with pytest.raises(AnalysisException):
+        ledger_load(spark, small_dir, scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "bank_transactions.parquet")).count()
+    assert stored == rows["bank_transactions"][1], "a load into a used folder leaves its tables as they were"
+
+
+def test_store_keeps_a_crashed_attempt_out_of_sight(spark, scratch):
+    """An attempt that wrote but never committed is neither read nor removed."""
+    from arrecon.streaming.versioned import VersionedStore
+
+    crashed = VersionedStore(spark, scratch)
+    crashed.begin(0)
+    crashed.write("t", 0, spark.range(5))
+    store = VersionedStore(spark, scratch)
+    assert store.last_commit() is None
+    store.begin(0)
+    store.write("t", 0, spark.range(3))
+    store.commit(0)
+    assert VersionedStore(spark, scratch).current("t", spark.range(0).schema).count() == 3
+    crashed_files = os.listdir(os.path.join(scratch, "t", "v=000000000000"))
+    assert len(crashed_files) == 2, "both attempts' folders stay in place"
 
 
 def test_ledger_load_stops_on_a_schema_mismatch(spark, small_dir, scratch):
