@@ -264,7 +264,7 @@ def invoice_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_items(spark: SparkSession, base: str) -> DataFrame:
-    """Invoice items and settlement remainders, the remainders' parties crossed as in the source."""
+    """Invoice items and settlement remainders, the remainders' debtor and creditor crossed by default."""
     ledger = _ledger(spark, base)
     return receivables_items(ledger.tx, ledger.accounts, ledger.ledger_accounts, REPORT)
 
