@@ -1,0 +1,31 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arrecon.llm.common import kept
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Each linked node with the smallest node it can reach, as ``node`` and ``root``.
+
+    ``links`` has columns a and b.  Every round hangs the larger neighbours of each node, then the
+    smaller ones, below its smallest neighbour; the number of rounds grows with the logarithm of
+    the longest chain.  Neighbours are only ever reduced to their minimum, never gathered.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    links, state = kept(links, "components"), None
+    while True:
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
+        if found == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b")).distinct()
+        state = found
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
+        large = both.filter("b > a").join(least, F.col("a") == F.col("of"))
+        large = large.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).union(links.groupBy("a").agg(F.min("b"))).distinct()
+        least = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
+        small = large.join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = kept(small.filter("a <> b").union(least).distinct(), "components")
