@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecon.llm import inner_products, mixing, neighbours, packing, ranking, reputation, simhash
+from arrecon.llm import (
+    inner_products,
+    language_model,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    pseudonyms,
+    ranking,
+    reputation,
+    simhash,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +55,18 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "arrecon") -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    return pseudonyms.pseudonymize(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What to remove of every document because another one has the same lines."""
+    return passages.passage_report(_table(spark, folder, "documents"))
+
+
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the attention model."""
+    return language_model.score_texts(_table(spark, folder, "documents"))

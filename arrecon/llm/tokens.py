@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts afresh, which bounds its memory.
-MOST_WORDS = 300_000
+MOST_WORDS = 700_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -60,8 +60,12 @@ class WordEncoder:
             if len(starts) != len(plain):
                 each = self.whole([" " + w for w in plain])
                 ids, starts = np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
+            each = self.whole([" " + w for w, o in zip(new, odd) if o]) if odd.any() else []
             at, length = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
             at[~odd], length[~odd] = starts + len(self.ids), np.diff(np.append(starts, len(ids)))
+            length[odd] = [len(x) for x in each]
+            at[odd] = len(self.ids) + len(ids) + np.cumsum(length[odd]) - length[odd]
+            ids = np.concatenate([ids, *each])
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.starts, self.lengths = np.concatenate([self.starts, at]), np.concatenate([self.lengths, length])
@@ -93,7 +97,7 @@ class WordEncoder:
         return out
 
 
-def batches(texts: Sequence[str | None], most: int = 2_000_000) -> list[slice]:
+def batches(texts: Sequence[str | None], most: int = 1_000_000) -> list[slice]:
     """Cut a column of texts into runs of about ``most`` characters."""
     cuts, held = [0], 0
     for k, text in enumerate(texts):
