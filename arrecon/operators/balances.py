@@ -199,15 +199,15 @@ DSO_WINDOW_DAYS = 90
 def dso_by_debtor(groups: DataFrame, as_of: dt.datetime, window_days: int = DSO_WINDOW_DAYS) -> DataFrame:
     """Days sales outstanding per debtor at the report date.
 
-    The open balance of all the debtor's invoice groups divided by what the
-    debtor was invoiced in the ``window_days`` days up to and including the
+    The open balance of the debtor's invoice groups dated up to the report
+    day, divided by what the debtor was invoiced in the ``window_days`` days up to and including the
     report day, times ``window_days``.  NULL when nothing positive was
     invoiced in the window.  One aggregation; the window sum is conditional.
     """
     report_day = F.lit(as_of.date())
     age = F.datediff(report_day, F.to_date("invoice_date"))
     in_window = (age >= 0) & (age < window_days)
-    totals = groups.groupBy("debtor_number").agg(
+    totals = groups.where(age >= 0).groupBy("debtor_number").agg(
         F.sum(open_balance()).cast(AMOUNT).alias("saldo"),
         F.sum(F.when(in_window, F.col("invoice_amount"))).cast(AMOUNT).alias("window_sales"),
     )

@@ -31,35 +31,7 @@ from arrecon.functions.rules import (
     truncate_text,
 )
 from arrecon.params import ReportParams
-
-# Columns of a report line, in order: what each branch contributes to an invoice item.
-LINE_COLUMNS = (
-    "id",
-    "invoice_date",
-    "active_date",
-    "invoice_number",
-    "supplier_invoice_number",
-    "description",
-    "due_date",
-    "invoice_amount",
-    "receipt_paid",
-    "other",
-    "disc_surc",
-    "payment_type",
-    "transaction_type",
-    "offset_ledger_account",
-    "entry_number",
-    "offset_reference",
-    "order_number",
-    "creditor_number",
-    "debtor_number",
-    "offset_name",
-    "amount_tc",
-    "tc_code",
-    "relation",
-    "credit_line",
-    "exchange_rate",
-)
+from arrecon.sources.schemas import MONEY
 
 
 def posted_terms(tx: DataFrame) -> DataFrame:
@@ -88,6 +60,17 @@ def customer_columns(accounts: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_customer(accounts: DataFrame) -> DataFrame:
+    """Eligible customers with one row per debtor number: the one with the greatest credit line.
+
+    Figures per customer use it, so that a number held by two partner rows counts its lines once.
+    """
+    best = F.max(F.struct("credit_line", *[c for c in accounts.columns if c != "credit_line"])).alias("best")
+    return eligible_customers(accounts).groupBy("debtor_number").agg(best).select(
+        *[F.col(f"best.{c}").alias(c) for c in accounts.columns]
+    )
+
+
 def join_customer(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Inner join of ledger rows to every eligible customer row with their debtor number.
 
@@ -203,10 +186,10 @@ def imbalanced_settlements(
         F.lit("").alias("supplier_invoice_number"),
         truncate_text("description").alias("description"),
         "due_date",
-        F.lit(None).cast(AMOUNT).alias("invoice_amount"),
-        F.col("amount_dc").cast(AMOUNT).alias("receipt_paid"),
-        F.lit(None).cast(AMOUNT).alias("other"),
-        F.lit(None).cast(AMOUNT).alias("disc_surc"),
+        F.lit(None).cast(MONEY).alias("invoice_amount"),
+        F.col("amount_dc").cast(MONEY).alias("receipt_paid"),
+        F.lit(None).cast(MONEY).alias("other"),
+        F.lit(None).cast(MONEY).alias("disc_surc"),
         "payment_type",
         "transaction_type",
         "offset_ledger_account",
@@ -263,10 +246,10 @@ def invoice_terms(
         "supplier_invoice_number",
         truncate_text("description").alias("description"),
         "due_date",
-        F.col("invoice_amount").cast(AMOUNT).alias("invoice_amount"),
-        F.col("receipt_paid").cast(AMOUNT).alias("receipt_paid"),
-        F.col("other").cast(AMOUNT).alias("other"),
-        F.col("disc_surc").cast(AMOUNT).alias("disc_surc"),
+        F.col("invoice_amount").cast(MONEY).alias("invoice_amount"),
+        F.col("receipt_paid").cast(MONEY).alias("receipt_paid"),
+        F.col("other").cast(MONEY).alias("other"),
+        F.col("disc_surc").cast(MONEY).alias("disc_surc"),
         "payment_type",
         F.col("kept_type").alias("transaction_type"),
         "offset_ledger_account",
@@ -331,7 +314,7 @@ def unallocated_receipts(tx: DataFrame) -> DataFrame:
     """Live settlements that no posted term is matched to."""
     matched_ids = posted_terms(tx).where(F.col("match_id").isNotNull()).select(
         F.col("match_id").alias("settlement_id")
-    )
+    ).distinct()  # a settlement shared by many terms is looked up once
     return live_settlements(tx).join(matched_ids, F.col("id") == F.col("settlement_id"), "left_anti")
 
 

@@ -9,11 +9,12 @@ report definition's own: report date 2021-05-12, cutoff 2021-05-05.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrecon.functions.rules import (
-    CENTS_TOTAL,
     classified_amounts,
     in_processing_window,
     is_matched_payment,
@@ -23,7 +24,8 @@ from arrecon.functions.rules import (
     truncate_text,
 )
 from arrecon.operators import balances, matching, quality, rollup
-from arrecon.operators.fact import FACT_COLUMNS, fact_measures, receivables_fact as build_fact, receivables_items
+from arrecon.operators.fact import receivables_fact as build_fact, receivables_items
+from arrecon.operators.upsert import latest_rows
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports, runs
 from arrecon.session import job_dir, run_dir
@@ -335,27 +337,35 @@ def debtor_open_totals(spark: SparkSession, base: str) -> DataFrame:
     return balances.debtor_open_totals(_term_groups(spark, base))
 
 
+def _collections_ledger(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and customers as figures per customer need them: current rows, one row per customer."""
+    ledger = _ledger(spark, base)
+    return latest_rows(ledger.tx), matching.one_row_per_customer(ledger.accounts)
+
+
+def _collections_groups(spark: SparkSession, base: str) -> DataFrame:
+    return balances.term_groups(*_collections_ledger(spark, base), REPORT)
+
+
 def ageing_buckets(spark: SparkSession, base: str) -> DataFrame:
     """Open balance per customer by days past due at the report date."""
-    return balances.ageing_buckets(_term_groups(spark, base), REPORT_AS_OF)
+    return balances.ageing_buckets(_collections_groups(spark, base), REPORT_AS_OF)
 
 
 def dso_by_debtor(spark: SparkSession, base: str) -> DataFrame:
     """Days sales outstanding per customer: open balance over the last 90 days' invoicing."""
-    return balances.dso_by_debtor(_term_groups(spark, base), REPORT_AS_OF)
+    return balances.dso_by_debtor(_collections_groups(spark, base), REPORT_AS_OF)
 
 
 def credit_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
     """First day each customer's running open balance exceeded its credit line."""
-    ledger = _ledger(spark, base)
-    terms = matching.invoice_terms(ledger.tx, ledger.accounts, REPORT)
-    return balances.credit_limit_breaches(terms, ledger.accounts)
+    tx, accounts = _collections_ledger(spark, base)
+    return balances.credit_limit_breaches(matching.invoice_terms(tx, accounts, REPORT), accounts)
 
 
 def payment_delays(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: settled invoice terms, how many were paid late and by how many days."""
-    ledger = _ledger(spark, base)
-    return balances.payment_delays(ledger.tx, ledger.accounts, REPORT)
+    return balances.payment_delays(*_collections_ledger(spark, base), REPORT)
 
 
 def days_outstanding_percentiles(spark: SparkSession, base: str) -> DataFrame:
@@ -512,19 +522,28 @@ def receivables_report_run(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-LEDGER_FILE = "bank_transactions.parquet"
+def _ledger_files(spark: SparkSession, base: str) -> tuple[str, str]:
+    """The folder and file pattern that a stream reads the ledger from, schema checked.
+
+    An extract that is a folder of part files is streamed itself, so files added to it arrive; a
+    single file is picked from the folder it lies in.
+    """
+    path = table_path(base, "bank_transactions")
+    files = scan.scan_transactions(spark, path).inputFiles()
+    name = posixpath.basename(path)
+    return (base, name) if [posixpath.basename(f) for f in files] == [name] else (path, "*.parquet")
 
 
 def matched_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Matched totals kept current while the ledger arrives as a stream."""
     work = job_dir(spark, "matched_totals_stream", base, STORE_LAYOUT)
-    return streams.matched_totals_stream(spark, base, LEDGER_FILE, work)
+    return streams.matched_totals_stream(spark, *_ledger_files(spark, base), work)
 
 
 def ledger_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     """One current row per transaction id, kept while the ledger arrives as a stream."""
     work = job_dir(spark, "ledger_upsert_stream", base, STORE_LAYOUT)
-    return streams.ledger_upsert_stream(spark, base, LEDGER_FILE, work)
+    return streams.ledger_upsert_stream(spark, *_ledger_files(spark, base), work)
 
 
 def active_debtors_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -532,7 +551,7 @@ def active_debtors_stream(spark: SparkSession, base: str) -> DataFrame:
     ledger = _ledger(spark, base)
     work = job_dir(spark, "active_debtors_stream", base, STORE_LAYOUT)
     return streams.active_debtors_stream(
-        spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT_CUTOFF
+        spark, *_ledger_files(spark, base), ledger.accounts, ledger.ledger_accounts, work, REPORT_CUTOFF
     )
 
 
@@ -542,9 +561,8 @@ def receivables_fact_stream(spark: SparkSession, base: str) -> DataFrame:
     # The state layout is part of the folder name: state kept in another layout is never resumed.
     work = job_dir(spark, "receivables_fact_stream", base, STORE_LAYOUT, streams.FACT_STATE_LAYOUT)
     return streams.receivables_fact_stream(
-        spark, base, LEDGER_FILE, ledger.accounts, ledger.ledger_accounts, work, REPORT
+        spark, *_ledger_files(spark, base), ledger.accounts, ledger.ledger_accounts, work, REPORT
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]
-del FACT_COLUMNS, fact_measures, CENTS_TOTAL
+__all__ = [name for name, value in list(globals().items()) if getattr(value, "__module__", "") == __name__ and name[0] != "_"]

@@ -9,6 +9,7 @@ still count.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,9 @@ def scan_source(spark: SparkSession, source: str, declared: T.StructType, name:
     Only the Parquet footers are read for the check; the returned frame reads
     the declared columns, so later projections still prune the scan.
     """
-    found = spark.read.parquet(source).schema
-    check_schema(found, declared, name)
-    return spark.read.parquet(source).select(*[f.name for f in declared.fields])
+    found = spark.read.parquet(source)
+    check_schema(found.schema, declared, name)
+    return found.select(*[f.name for f in declared.fields])
 
 
 def scan_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -95,27 +96,48 @@ def trimmed(df: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """The three extracts of one ledger, read lazily from a base folder.
+    """The three extracts of one ledger, each opened when it is first used.
 
     ``tx``, ``accounts`` and ``ledger_accounts`` are the trimmed views the
     report compares on; ``raw_*`` keep values exactly as stored.
     """
 
     def __init__(self, tx: DataFrame, accounts: DataFrame, ledger_accounts: DataFrame):
-        self.raw_tx = tx
-        self.raw_accounts = accounts
-        self.raw_ledger_accounts = ledger_accounts
-        self.tx = trimmed(tx)
-        self.accounts = trimmed(accounts)
-        self.ledger_accounts = trimmed(ledger_accounts)
+        self._open = (lambda: tx, lambda: accounts, lambda: ledger_accounts)
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Ledger":
-        return cls(
-            scan_transactions(spark, table_path(base, "bank_transactions")),
-            scan_accounts(spark, table_path(base, "accounts")),
-            scan_ledger_accounts(spark, table_path(base, "ledger_accounts")),
+        ledger = cls.__new__(cls)
+        ledger._open = (
+            lambda: scan_transactions(spark, table_path(base, "bank_transactions")),
+            lambda: scan_accounts(spark, table_path(base, "accounts")),
+            lambda: scan_ledger_accounts(spark, table_path(base, "ledger_accounts")),
         )
+        return ledger
+
+    @cached_property
+    def raw_tx(self) -> DataFrame:
+        return self._open[0]()
+
+    @cached_property
+    def raw_accounts(self) -> DataFrame:
+        return self._open[1]()
+
+    @cached_property
+    def raw_ledger_accounts(self) -> DataFrame:
+        return self._open[2]()
+
+    @cached_property
+    def tx(self) -> DataFrame:
+        return trimmed(self.raw_tx)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return trimmed(self.raw_accounts)
+
+    @cached_property
+    def ledger_accounts(self) -> DataFrame:
+        return trimmed(self.raw_ledger_accounts)
 
 
 __all__ = [

@@ -18,6 +18,7 @@ import pytest
 from arrecon.operators import balances
 from arrecon.operators.matching import invoice_terms
 from arrecon.params import ReportParams
+from arrecon.plans import jobs
 from arrecon.sources.scan import Ledger
 from arrecon.sources.schemas import ACCOUNTS_SCHEMA, LEDGER_ACCOUNTS_SCHEMA, TRANSACTIONS_SCHEMA
 from tests.test_golden import _transaction
@@ -90,6 +91,27 @@ def test_dso_by_debtor(ledger):
     assert got["5"]["dso_days"] is None
 
 
+def test_each_line_counts_once(spark, scratch, ledger):
+    """A line sent twice, one corrected later, an invoice after the report day and a customer on
+    two partner rows change nothing but what they say."""
+    rows = [_transaction(line) for line in LINES]
+    later = _transaction((20, "W", "2", "B9", day(6, 1), 70, None, {}))
+    old = _transaction((3, "W", "1", "A2", day(4, 3), 999, None, {"modified_at": day(1, 1, 2019)}))
+    spark.createDataFrame([*rows, rows[0], old, later], TRANSACTIONS_SCHEMA).write.parquet(f"{scratch}/bank_transactions.parquet")
+    twin = ledger.raw_accounts.where("account_id = 1").selectExpr(
+        "9L account_id", "debtor_number", "debtor_code", "'Ash Ltd' account_name", "account_type", "city", "country", "credit_line"
+    )
+    ledger.raw_accounts.unionByName(twin).write.parquet(f"{scratch}/accounts.parquet")
+    delays = {r["debtor_number"]: r["settled_terms"] for r in jobs.payment_delays(spark, scratch).collect()}
+    assert delays == {"1": 1, "2": 1}
+    saldo = {r["debtor_number"]: r["saldo"] for r in jobs.dso_by_debtor(spark, scratch).collect()}
+    assert (saldo["1"], saldo["2"]) == (50, 100)
+    breaches = sorted(tuple(r)[:3] for r in jobs.credit_limit_breaches(spark, scratch).collect())
+    assert breaches[0] == ("1", Decimal(100), dt.date(2021, 4, 3))
+    ageing = {r["debtor_number"]: r["saldo"] for r in jobs.ageing_buckets(spark, scratch).collect()}
+    assert ageing["1"] == 50
+
+
 def test_payment_delays(ledger):
     got = {r["debtor_number"]: tuple(r)[1:] for r in balances.payment_delays(ledger.tx, ledger.accounts).collect()}
     assert got == {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arrecon.operators import matching
 from arrecon.operators.upsert import latest_rows
-from arrecon.plans import reports
+from arrecon.plans import jobs, reports
 from arrecon.params import ReportParams, at_cutoff
 from arrecon.sources.scan import Ledger
 from arrecon.streaming import ledger_streams as streams
@@ -135,3 +135,17 @@ def test_checkpoint_folder_comes_from_the_session(spark, small_dir):
     assert path.startswith(root.rstrip("/"))
     assert path == job_dir(spark, "some_job", small_dir)
     assert os.path.basename(path) != os.path.basename(job_dir(spark, "some_job", small_dir + "x"))
+
+
+def test_stream_jobs_read_a_folder_of_part_files(spark, small_dir, scratch):
+    """Part files that arrive between two runs are read; the results are the batch jobs'."""
+    base, target = os.path.join(scratch, "extract"), os.path.join(scratch, "extract", "bank_transactions.parquet")
+    for name in ("accounts", "ledger_accounts"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(os.path.join(base, f"{name}.parquet"))
+    first, second = spark.read.parquet(os.path.join(small_dir, "bank_transactions.parquet")).randomSplit([0.5, 0.5], 1)
+    for part in (first, second):
+        part.write.mode("append").parquet(target)
+        for name in ("matched_totals", "active_debtors", "receivables_fact"):
+            stream, batch = (getattr(jobs, f"{name}{end}")(spark, base) for end in ("_stream", ""))
+            assert sorted(map(str, stream.select(*batch.columns).collect())) == sorted(map(str, batch.collect())), name
+        assert jobs.ledger_upsert_stream(spark, base).count() == spark.read.parquet(target).select("id").distinct().count()
