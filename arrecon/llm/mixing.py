@@ -79,7 +79,8 @@ def mixing_plan(
     ``documents`` has source, size and draw (see :func:`sized`).  The targets share ``share`` times
     all words by weight; none exceeds ``most`` times its source, and what is cut off is shared
     again among the others.  One further document, the one whose size fits best, closes the gap
-    that the lowest ranks leave before the target.
+    that the lowest ranks leave before the target; what is taken then misses it by half of the
+    source's largest document at most.
     """
     words = documents.filter("size > 0").select("source", "size", "draw")
 
