@@ -69,20 +69,19 @@ def _scan(rotation: np.ndarray, k: int, block: int = 16):
         best = Best(len(q), k)
         for start in range(0, len(x), STEP):
             part = turned[start : start + STEP]
-            row, column = np.divmod(np.arange(len(q) * len(part)), len(part))
             bar = 2 - 2 * best.bar  # as a squared distance between unit vectors
-            gone = np.zeros(len(row))
             for end in range(block, width + block, block):
-                done = slice(end - block, min(end, width))
-                if end == block:
+                done, seen = slice(end - block, min(end, width)), min(end, width)
+                allowed = bar * seen / width * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < width else bar + 1e-9
+                if end == block:  # all pairs at once; later only those still in question
                     a, b = asked[:, done], part[:, done]
-                    gone = ((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T).ravel()
+                    gone = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
+                    row, column = np.nonzero(gone <= allowed[:, None])
+                    gone = gone[row, column]
                 else:
                     gone = gone + ((asked[row, done] - part[column, done]) ** 2).sum(axis=1)
-                seen = min(end, width)
-                allowed = bar * seen / width * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < width else bar + 1e-9
-                near = gone <= allowed[row]
-                row, column, gone = row[near], column[near], gone[near]
+                    near = gone <= allowed[row]
+                    row, column, gone = row[near], column[near], gone[near]
             column = column + start
             other = query_ids[row] != ids[column]
             row, column = row[other], column[other]
