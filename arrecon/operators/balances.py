@@ -123,6 +123,26 @@ def debtor_open_totals(groups: DataFrame) -> DataFrame:
     )
 
 
+def letter_case_differences(exact: DataFrame, any_case: DataFrame) -> DataFrame:
+    """Debtors whose invoice groups or balance differ once letter case is ignored.
+
+    Both inputs are ``debtor_open_totals``, the second of a ledger read with ``ignore_case``.
+    Spellings of a debtor number that differ in case are summed; a debtor on one side only has
+    0 on the other.
+    """
+    spelled = exact.groupBy(F.upper("debtor_number").alias("debtor_number")).agg(
+        F.sum("invoices").alias("invoices"), F.sum("saldo").cast(AMOUNT).alias("saldo")
+    )
+    folded = any_case.select(
+        "debtor_number", F.col("invoices").alias("invoices_any_case"), F.col("saldo").alias("saldo_any_case")
+    )
+    both = spelled.join(folded, "debtor_number", "full").fillna(0, ["invoices", "invoices_any_case"])
+    both = both.withColumns({c: F.coalesce(c, F.lit(0).cast(AMOUNT)) for c in ("saldo", "saldo_any_case")})
+    return both.where("invoices <> invoices_any_case OR saldo <> saldo_any_case").select(
+        "debtor_number", "invoices", "saldo", "invoices_any_case", "saldo_any_case"
+    )
+
+
 def days_outstanding_percentiles(ageing: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of days outstanding per debtor.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arrecon.operators.upsert import latest_rows
 from arrecon.sources.schemas import (
     ACCOUNTS_SCHEMA,
     LEDGER_ACCOUNTS_SCHEMA,
@@ -83,31 +84,39 @@ def rtrim_spaces(c: Column) -> Column:
     return F.rtrim(c)
 
 
-def trimmed(df: DataFrame) -> DataFrame:
-    """Strip trailing spaces from every string column, keeping names and order."""
-    return df.select(
-        *[
-            rtrim_spaces(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+def trimmed(df: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """Strip trailing spaces from every string column, keeping names and order.
+
+    ``ignore_case`` also turns codes and keys (every string but the account name) to upper case.
+    """
+
+    def view(field: T.StructField) -> Column:
+        if not isinstance(field.dataType, T.StringType):
+            return F.col(field.name)
+        text = rtrim_spaces(F.col(field.name))
+        return (F.upper(text) if ignore_case and field.name != "account_name" else text).alias(field.name)
+
+    return df.select(*[view(f) for f in df.schema.fields])
 
 
 class Ledger:
     """The three extracts of one ledger, each opened when it is first used.
 
     ``tx``, ``accounts`` and ``ledger_accounts`` are the trimmed views the
-    report compares on; ``raw_*`` keep values exactly as stored.
+    report compares on; ``raw_*`` keep values exactly as stored.  With
+    ``ignore_case`` the views hold codes and keys in upper case.
     """
 
-    def __init__(self, tx: DataFrame, accounts: DataFrame, ledger_accounts: DataFrame):
+    def __init__(
+        self, tx: DataFrame, accounts: DataFrame, ledger_accounts: DataFrame, ignore_case: bool = False
+    ):
         self._open = (lambda: tx, lambda: accounts, lambda: ledger_accounts)
+        self.ignore_case = ignore_case
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str) -> "Ledger":
+    def load(cls, spark: SparkSession, base: str, ignore_case: bool = False) -> "Ledger":
         ledger = cls.__new__(cls)
+        ledger.ignore_case = ignore_case
         ledger._open = (
             lambda: scan_transactions(spark, table_path(base, "bank_transactions")),
             lambda: scan_accounts(spark, table_path(base, "accounts")),
@@ -115,6 +124,16 @@ class Ledger:
         )
         return ledger
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, database: str, ignore_case: bool = False) -> "Ledger":
+        """The ledger tables that ``database`` holds under their names, all checked at once."""
+        frames = []
+        for name, declared in LEDGER_SCHEMAS.items():
+            found = spark.table(f"{database}.{name}")
+            check_schema(found.schema, declared, name)
+            frames.append(found.select(*declared.names))
+        return cls(*frames, ignore_case=ignore_case)
+
     @cached_property
     def raw_tx(self) -> DataFrame:
         return self._open[0]()
@@ -129,15 +148,20 @@ class Ledger:
 
     @cached_property
     def tx(self) -> DataFrame:
-        return trimmed(self.raw_tx)
+        return trimmed(self.raw_tx, self.ignore_case)
+
+    @cached_property
+    def current_tx(self) -> DataFrame:
+        """The latest row of each id as it is stored, then trimmed."""
+        return trimmed(latest_rows(self.raw_tx), self.ignore_case)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return trimmed(self.raw_accounts)
+        return trimmed(self.raw_accounts, self.ignore_case)
 
     @cached_property
     def ledger_accounts(self) -> DataFrame:
-        return trimmed(self.raw_ledger_accounts)
+        return trimmed(self.raw_ledger_accounts, self.ignore_case)
 
 
 __all__ = [
