@@ -23,15 +23,13 @@ from arrecon.functions.rules import (
     round_money,
     truncate_text,
 )
-from arrecon.operators import balances, matching, quality, rollup
+from arrecon.operators import balances, matching, open_items, quality, rollup
 from arrecon.operators.fact import receivables_fact as build_fact, receivables_items
-from arrecon.operators.upsert import latest_rows
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports, runs
 from arrecon.session import job_dir, run_dir
 from arrecon.streaming.versioned import STORE_LAYOUT
 from arrecon.streaming import ledger_streams as streams
-from arrecon.sources.load import ledger_load as load_tables
 from arrecon.sources import scan
 from arrecon.sources.scan import Ledger, table_path
 
@@ -340,7 +338,7 @@ def debtor_open_totals(spark: SparkSession, base: str) -> DataFrame:
 def _collections_ledger(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Lines and customers as figures per customer need them: current rows, one row per customer."""
     ledger = _ledger(spark, base)
-    return latest_rows(ledger.tx), matching.one_row_per_customer(ledger.accounts)
+    return ledger.current_tx, matching.one_row_per_customer(ledger.accounts)
 
 
 def _collections_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -394,6 +392,47 @@ def payment_method_receipts(spark: SparkSession, base: str) -> DataFrame:
     return balances.payment_method_receipts(_ledger(spark, base).tx)
 
 
+def letter_case_differences(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose open balance changes when letter case is ignored in codes and keys."""
+    exact, any_case = (Ledger.load(spark, base, ignore_case) for ignore_case in (False, True))
+    return balances.letter_case_differences(
+        *[
+            balances.debtor_open_totals(balances.term_groups(ledger.tx, ledger.accounts, REPORT))
+            for ledger in (exact, any_case)
+        ]
+    )
+
+
+# ------------------------------------------------------------------ open items
+
+
+def settlement_allocation_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Open invoice terms that an unallocated receipt of the same debtor pays exactly."""
+    return open_items.allocation_suggestions(_ledger(spark, base).current_tx)
+
+
+def receipt_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Unallocated receipts spread over the debtor's open invoice terms, oldest first."""
+    return open_items.receipt_allocation(_ledger(spark, base).current_tx)
+
+
+def customer_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Open items per customer with their running balance."""
+    ledger = _ledger(spark, base)
+    return open_items.customer_statements(ledger.current_tx, ledger.accounts)
+
+
+def receivables_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly opening balance, invoiced, settled and closing balance per customer."""
+    ledger = _ledger(spark, base)
+    return open_items.receivables_rollforward(ledger.current_tx, ledger.accounts, REPORT_AS_OF)
+
+
+def clearing_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices and receipts that belong together, and by how much each group fails to balance."""
+    return open_items.clearing_groups(_ledger(spark, base).current_tx)
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -505,8 +544,8 @@ def pay_dates_by_city_name_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load the three extracts as typed tables below the session's checkpoint folder."""
-    return load_tables(spark, base, run_dir(spark, "ledger_load", base))
+    """Load the three extracts as typed tables, in place of those an earlier load of the folder wrote."""
+    return runs.replace_load(spark, base, job_dir(spark, "ledger_load", base, STORE_LAYOUT))
 
 
 def ledger_latest_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -8,11 +8,13 @@ a load never replaces or appends to tables already there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrecon.sources.scan import check_schema, table_path
+from arrecon.sources.scan import scan_source, table_path
 from arrecon.sources.schemas import LEDGER_SCHEMAS
 
 LOAD_RESULT_SCHEMA = T.StructType(
@@ -24,25 +26,26 @@ LOAD_RESULT_SCHEMA = T.StructType(
 )
 
 
-def ledger_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Check, copy and count the ledger extracts of ``source_dir`` into ``target_dir``.
+def load_tables(spark: SparkSession, source_dir: str, target: Callable[[str], str]) -> DataFrame:
+    """Check, copy and count the ledger extracts of ``source_dir``; ``target`` gives each table's new folder.
 
     Returns one row per table with the rows read, counted while the write
     streams through them, and the rows found in the written table.  Rows
-    pass unchanged, repeats included.  A table already present in
-    ``target_dir`` stops the load with an error.
+    pass unchanged, repeats included.
     """
-    frames = {}
-    for name, declared in LEDGER_SCHEMAS.items():
-        df = spark.read.parquet(table_path(source_dir, name))
-        check_schema(df.schema, declared, name)
-        frames[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    frames = {
+        name: scan_source(spark, table_path(source_dir, name), declared, name)
+        for name, declared in LEDGER_SCHEMAS.items()
+    }
     counts = []
     for name, df in frames.items():
-        target = table_path(target_dir, name)
         seen = Observation(f"load_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-        rows_read = seen.get["rows"]
-        rows_written = spark.read.parquet(target).count()
-        counts.append((name.lower(), rows_read, rows_written))
+        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("errorifexists").parquet(target(name))
+        counts.append((name.lower(), seen.get["rows"], spark.read.parquet(target(name)).count()))
     return spark.createDataFrame(counts, LOAD_RESULT_SCHEMA)
+
+
+def ledger_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Load the extracts into ``target_dir``; a table already present there stops the load with an error."""
+    return load_tables(spark, source_dir, lambda name: table_path(target_dir, name))

@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from arrecon.operators.upsert import latest_rows
-from arrecon.plans import runs
+from arrecon.plans import jobs, runs
 from arrecon.sources.load import ledger_load
 from arrecon.sources.scan import Ledger, SchemaMismatch
+from arrecon.streaming.versioned import VersionedStore
 from tests.compare import canonical_rows
 
 
@@ -35,8 +36,6 @@ def test_ledger_load_copies_every_row(spark, small_dir, scratch):
 
 def test_store_keeps_a_crashed_attempt_out_of_sight(spark, scratch):
     """An attempt that wrote but never committed is neither read nor removed."""
-    from arrecon.streaming.versioned import VersionedStore
-
     crashed = VersionedStore(spark, scratch)
     crashed.begin(0)
     crashed.write("t", 0, spark.range(5))
@@ -82,6 +81,50 @@ def test_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     assert _rows(again) == _rows(one), "merging the table into itself changes nothing"
 
 
+def test_overlapping_merges_keep_every_id(spark, small_dir, scratch, monkeypatch):
+    """A merge that another one overtakes starts over from the other's table."""
+    raw = Ledger.load(spark, small_dir).raw_tx
+    halves = [raw.where("id % 2 = 0"), raw.where("id % 2 <> 0")]
+    commit, overtaken = VersionedStore.commit, []
+
+    def late_commit(store, version):
+        if not overtaken:
+            overtaken.append(version)
+            runs.merge_ledger_batch(spark, halves[1], scratch)
+        commit(store, version)
+
+    monkeypatch.setattr(VersionedStore, "commit", late_commit)
+    merged = runs.merge_ledger_batch(spark, halves[0], scratch)
+    assert VersionedStore(spark, scratch).last_commit() == 1
+    assert _rows(merged) == _rows(latest_rows(raw))
+
+
+def test_second_load_replaces_the_first(spark, small_dir, scratch):
+    first, second = (_rows(runs.replace_load(spark, small_dir, scratch)) for _ in range(2))
+    assert first == second
+    loaded, stored = runs.loaded_ledger(spark, scratch), Ledger.load(spark, small_dir)
+    assert _rows(loaded.raw_tx) == _rows(stored.raw_tx)
+    assert _rows(loaded.raw_accounts) == _rows(stored.raw_accounts)
+
+
+def test_debtor_report_reads_and_replaces_tables(spark, small_dir, scratch):
+    spark.sql(f"CREATE DATABASE ledger_test LOCATION '{scratch}/db'")
+    for name in ("bank_transactions", "accounts"):
+        spark.catalog.createTable(f"ledger_test.{name}", path=f"{small_dir}/{name}.parquet", source="parquet")
+    with pytest.raises(AnalysisException):
+        runs.debtor_report_from_tables(spark, "ledger_test", "ledger_test.report")
+    assert not spark.catalog.tableExists("ledger_test.report")
+    path = f"{small_dir}/ledger_accounts.parquet"
+    spark.catalog.createTable("ledger_test.ledger_accounts", path=path, source="parquet")
+    first = _rows(runs.debtor_report_from_tables(spark, "ledger_test", "ledger_test.report"))
+    again = _rows(runs.debtor_report_from_tables(spark, "ledger_test", "ledger_test.report"))
+    assert first == again == _rows(spark.table("ledger_test.report"))
+    geography = jobs.debtor_geography(spark, small_dir)
+    assert sorted(r[:4] for r in first) == sorted(r[:4] for r in _rows(geography))
+    totals = {r["debtor_number"]: (r["invoices"], r["open_invoices"]) for r in jobs.debtor_open_totals(spark, small_dir).collect()}
+    assert all(r[4:6] == totals.get(r[0], (None, None)) for r in first)
+
+
 def test_report_run_writes_every_step(spark, small_dir, scratch):
     out = {r["table_name"]: r for r in runs.receivables_report_run(spark, small_dir, scratch).collect()}
     assert set(out) == {
