@@ -21,9 +21,14 @@ from arrecon.llm.vectors import HITS, Best, clean, hits, is_query, matrix, ranke
 SAMPLE = 20_000
 #: Vectors of a list that one task scans together; longer lists are split.
 PART = 8_192
+#: Queries that one task scans a part for, on average at most.
+ASKED = 16_384
 #: How surely a candidate must be farther before it is given up.
 DOUBT = 2.1
-STEP = 512
+#: Candidates compared at once, and how many of a list are first compared whole to set the bar.
+STEP, FIRST = 512, 128
+#: Once fewer than one pair in this many is still in question, only those are followed up.
+FEW = 16
 
 
 def fit_centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
@@ -66,18 +71,26 @@ def _scan(rotation: np.ndarray, k: int, block: int = 16):
         q, query_ids = matrix(queries, "q"), queries["query_id"].to_numpy()
         long, far = np.sqrt((x * x).sum(axis=1)), np.sqrt((q * q).sum(axis=1))
         turned, asked = (x / long[:, None]) @ rotation, (q / far[:, None]) @ rotation
-        best = Best(len(q), k)
+        whole = asked @ turned[:FIRST].T
+        whole[query_ids[:, None] == ids[:FIRST]] = -np.inf
+        bars = -np.partition(-whole, k - 1, axis=1)[:, k - 1] if whole.shape[1] >= k else None
+        best = Best(len(q), k, bars)
         for start in range(0, len(x), STEP):
             part = turned[start : start + STEP]
             bar = 2 - 2 * best.bar  # as a squared distance between unit vectors
+            apart, row = np.zeros((len(q), len(part))), None
             for end in range(block, width + block, block):
                 done, seen = slice(end - block, min(end, width)), min(end, width)
                 allowed = bar * seen / width * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < width else bar + 1e-9
-                if end == block:  # all pairs at once; later only those still in question
+                if row is None:  # all pairs at once, while many are in question
                     a, b = asked[:, done], part[:, done]
-                    gone = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
-                    row, column = np.nonzero(gone <= allowed[:, None])
-                    gone = gone[row, column]
+                    apart += (a * a).sum(axis=1)[:, None]
+                    apart += (b * b).sum(axis=1)
+                    apart -= 2 * a @ b.T
+                    near = apart <= allowed[:, None]
+                    if seen == width or np.count_nonzero(near) * FEW < near.size:
+                        row, column = np.nonzero(near)
+                        gone = apart[row, column]
                 else:
                     gone = gone + ((asked[row, done] - part[column, done]) ** 2).sum(axis=1)
                     near = gone <= allowed[row]
@@ -134,8 +147,11 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 5, aim: float = 0.96) ->
         .join(split, "list")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
+    shares = max(1, -(-listed.filter(is_query(F.col("vec_id"))).count() // ASKED))
+    placed = placed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    asked = asked.withColumn("share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int"))
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(sample.shape[1],) * 2))[0]
-    cell = (F.col("list") * F.lit(1 << 32) + F.col("part")).alias("cell")
-    placed, asked = placed.select(cell, "vec_id", "v"), asked.select(cell, "query_id", "q")
-    found = placed.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(_scan(rotation, k), HITS)
+    cell = ["list", "part", "share"]
+    placed, asked = placed.select(*cell, "vec_id", "v"), asked.select(*cell, "query_id", "q")
+    found = placed.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(_scan(rotation, k), HITS)
     return ranked(found, k)
