@@ -1,27 +1,15 @@
-"""What several operators share: word and number expressions, and tables kept between jobs."""
+"""What several operators share: word and number expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arrecon.session import run_dir
 
 #: A word: a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the session's shared checkpoint folder and read it back.
-
-    Cuts the lineage, so later jobs neither recompute it nor depend on the executors that made
-    it, and tells the optimizer the table's true size.  Every call writes a new folder.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

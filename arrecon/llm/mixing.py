@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrecon.llm.common import WORD, kept, uniform
+from arrecon.llm.common import WORD, uniform
+from arrecon.session import kept
 
 #: Ranks are first summed by this many classes per source; only one class is ordered row by row.
 RANK_CLASSES = 1 << 16

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrecon.llm.common import ascii_lower, kept
+from arrecon.llm.common import ascii_lower
+from arrecon.session import kept
 
 
 class Rule(NamedTuple):

@@ -24,9 +24,12 @@ class WordEncoder:
     Such a tokenizer never merges across the start of a word that follows a space, so the ids of
     a text are those of its words, one after another.  Texts where a space stands among other white
     space are given to the tokenizer whole.
+
+    ``counts`` keeps what ``known`` says of each numbered word, else 0.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known: dict[str, int] | None = None):
+        self.known = known or {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -41,6 +44,7 @@ class WordEncoder:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.odd = np.zeros(0, bool)
+        self.counts = np.zeros(0, np.int64)
 
     def whole(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The tokenizer's own ids of each text."""
@@ -70,6 +74,8 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, ids])
             self.starts, self.lengths = np.concatenate([self.starts, at]), np.concatenate([self.lengths, length])
             self.odd = np.concatenate([self.odd, odd])
+            counts = map(self.known.get, new, itertools.repeat(0)) if self.known else itertools.repeat(0)
+            self.counts = np.concatenate([self.counts, np.fromiter(counts, np.int64, len(new))])
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
