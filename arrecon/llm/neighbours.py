@@ -151,7 +151,7 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 5, aim: float = 0.96) ->
     placed = placed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     asked = asked.withColumn("share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int"))
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(sample.shape[1],) * 2))[0]
-    cell = ["list", "part", "share"]
-    placed, asked = placed.select(*cell, "vec_id", "v"), asked.select(*cell, "query_id", "q")
-    found = placed.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(_scan(rotation, k), HITS)
+    cell = (F.col("list") * F.lit(1 << 52) + F.col("part") * F.lit(1 << 26) + F.col("share")).alias("cell")
+    placed, asked = placed.select(cell, "vec_id", "v"), asked.select(cell, "query_id", "q")
+    found = placed.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(_scan(rotation, k), HITS)
     return ranked(found, k)
