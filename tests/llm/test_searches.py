@@ -41,9 +41,12 @@ def test_largest_inner_products_are_exact(table, vectors):
         assert rows == [(i, int(score[i])) for i in best(score, np.arange(3000))]
 
 
-def test_neighbours_are_found(table, vectors):
+def test_neighbours_are_found(spark, table, vectors):
+    """Also when lists lie in several partitions, which small tables otherwise share."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     rows = neighbours.nearest_neighbours(table).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(rows) == 60 * 5
     met = 0
     for query in range(0, 3000, 50):
