@@ -1,9 +1,11 @@
-"""Remove passages of several lines that repeat across documents.
-
-Lines, and long lines further at their sentence ends, are hashed.  A rolling hash over each line
-and the one before it decides where a chunk ends, so the same passage is cut alike wherever it
-stands.  Chunks whose hash occurs again are compared byte by byte with the first occurrence, which
-stays; the others are removed.
+"""Remove passages that repeat across documents.
+
+Lines, and long lines further at their sentence ends, are the pieces of a text.  From every piece on,
+and up to every piece, the shortest run of several pieces with enough words is hashed, so a shared
+passage is covered to its first and last piece wherever it stands.  Where a text has no such run within
+a window of words, windows of words are hashed, chosen so that every :data:`SURE` successive words hold
+one.  Runs whose hash occurs again are compared byte by byte with the first occurrence, which stays;
+the others are removed.
 """
 
 from __future__ import annotations
@@ -16,76 +18,137 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from arrecon.session import kept
 
 
-#: One line in this many ends a chunk.
-SPREAD = 3
-
-
-def chunks(text: str | None, least_words: int) -> list[tuple[int, int, int, bytes]]:
-    """Chunks of several lines: number, first and last byte, and their lines without outer space.
-
-    Chunks of one line or fewer than ``least_words`` words are left out.
-    """
-    data = (text or "").encode("utf-8", "replace")
-    lines = data.replace(b". ", b". \xff").replace(b"\n", b"\n\xff").split(b"\xff")  # no text holds this byte
-    bare = [line.strip() for line in lines]
-    digest = np.fromiter(map(xxhash.xxh64_intdigest, bare), np.uint64, len(bare))
-    rolling = digest * np.uint64(0x9E3779B97F4A7C15)
-    rolling[1:] ^= digest[:-1] * np.uint64(0xC2B2AE3D27D4EB4F)
-    ends = np.flatnonzero((rolling >> np.uint64(40)) % np.uint64(SPREAD) == 0) + 1
-    ends = np.unique(np.append(ends, len(lines))).tolist()
-    reach = np.cumsum([0, *map(len, lines)]).tolist()
-    out, start = [], 0
-    for number, end in enumerate(ends):
-        if end - start > 1:
-            body = b"\n".join(bare[start:end])
-            if body.count(b" ") + body.count(b"\n") + 1 >= least_words:
-                out.append((number, reach[start], reach[end], body))
-        start = end
-    return out
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+#: A shared passage of this many words is found even if it has no line or sentence end.
+SURE = 50
+#: Words of a window; one in every ``SURE - WINDOW + 1`` successive windows is hashed.
+WINDOW = 26
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
+
+def _powers(factor: int, count: int) -> np.ndarray:
+    powers = np.full(count, factor, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+_tables = [_powers(f, 1) for f in (_FACTOR, _INVERSE)]
+
+
+def _factors(count: int) -> list[np.ndarray]:
+    """Powers of the factor and of its inverse, ``count`` at least, kept for the next text."""
+    if len(_tables[0]) < count:
+        _tables[:] = [_powers(f, 2 * count) for f in (_FACTOR, _INVERSE)]
+    return _tables
+
+
+class Runs:
+    """The runs of words of a text by which it is compared: ``first`` and ``last`` (exclusive) word,
+    and ``hash``, which depends on the words alone."""
+
+    def __init__(self, text: str | None, least_words: int):
+        self.data = (text or "").encode("utf-8", "replace")
+        self.words = self.data.split()
+        signs, count = np.frombuffer(self.data, np.uint8), len(self.words)
+        blank = np.ones(len(signs) + 2, bool)
+        blank[1:-1] = (signs == 32) | (signs - np.uint8(9) < 5)
+        turns = np.flatnonzero(blank[1:] != blank[:-1])
+        self.starts, stops = turns[::2], turns[1::2]
+        ends = (signs[stops[:-1] - 1] == ord(".")) & (signs[stops[:-1]] == 32)
+        breaks = np.searchsorted(self.starts, np.flatnonzero(signs == 10))
+        ends[breaks[(breaks > 0) & (breaks < count)] - 1] = True
+        pieces = np.concatenate([[0], np.flatnonzero(ends) + 1, [count]]) if count else np.zeros(1, np.int64)
+
+        digest = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, count)
+        powers, self._back = _factors(count + 1)
+        self._sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(digest * powers[:count], out=self._sums[1:])
+
+        numbers = np.arange(len(pieces))
+        after = np.maximum(numbers + 2, np.searchsorted(pieces, pieces + least_words))
+        before = np.minimum(numbers - 2, np.searchsorted(pieces, pieces - least_words, "right") - 1)
+        fits, reaches = after < len(pieces), before >= 0
+        long = np.flatnonzero(np.diff(pieces) >= SURE)
+        windows = self._windows(pieces, np.where(fits, pieces[np.minimum(after, len(pieces) - 1)], count + WINDOW))
+        first = np.concatenate([pieces[fits], pieces[before[reaches]], pieces[long], windows])
+        last = np.concatenate([pieces[after[fits]], pieces[reaches], pieces[long + 1], windows + WINDOW])
+        both = np.sort(first * (count + 1) + last)
+        self.first, self.last = np.divmod(both[np.append(True, both[1:] != both[:-1])[: len(both)]], count + 1)
+        self.hash = self._hash(self.first, self.last).view(np.int64)
+
+    def _hash(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (self._sums[last] - self._sums[first]) * self._back[first]
+
+    def _windows(self, pieces: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """First words of the chosen windows; ``reach`` is where the run from each piece on ends."""
+        start, several = np.arange(len(self.words) - WINDOW + 1), SURE - WINDOW + 1
+        if len(start) < several:
+            return np.zeros(0, np.int64)
+        held = np.append(reach[0], np.repeat(reach[1:], np.diff(pieces)))[: len(start)] <= start + WINDOW
+        place = np.uint64((1 << 24) - 1)  # the low bits tell where a value stands
+        value = np.where(held, ~place, (self._sums[WINDOW:] - self._sums[:-WINDOW]) * self._back[: len(start)] & ~place) | start.astype(np.uint64) & place
+        width = 1
+        while width < several:  # the least of ``width`` successive values
+            step = min(width, several - width)
+            value, width = np.minimum(value[:-step], value[step:]), width + step
+        least = (value & place).astype(np.int64)
+        least = least[np.append(True, least[1:] != least[:-1])]
+        return least[~held[least]]
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first character of each run and the one after its last, white space behind it included."""
+        signs = np.frombuffer(self.data, np.uint8)
+        characters = np.concatenate([[0], np.cumsum((signs & 0xC0) != 0x80)])
+        edges = characters[np.concatenate([[0], self.starts[1:], [len(signs)]])]
+        return edges[self.first], edges[self.last]
 
 
 def _hashes(least_words: int):
-    schema = pa.schema([("mark", pa.int64()), ("number", pa.int32()), ("hash", pa.int64())])
-
     def hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            out = []
-            for mark, text in zip(batch["mark"].to_pylist(), batch["text"]):
-                for number, _, _, body in chunks(text.as_py(), least_words):
-                    out.append((mark, number, xxhash.xxh64_intdigest(body) - (1 << 63)))
-            yield _batch(out, schema)
+            found = [Runs(text.as_py(), least_words).hash for text in batch["text"]]
+            sizes = np.array([len(x) for x in found], np.int64)
+            numbers = np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in sizes]])
+            columns = [np.repeat(batch["mark"].to_numpy(), sizes), numbers.astype(np.int32), np.concatenate([np.zeros(0, np.int64), *found])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "number", "hash"])
 
     return hashes
 
 
 def _bodies(least_words: int):
-    """The text and place of the chunks listed in ``numbers``."""
+    """The words and place of the runs listed in ``numbers``."""
     schema = pa.schema([("mark", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.int64()), ("body", pa.binary())])
 
     def bodies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
-            for mark, doc_id, text, numbers in zip(*(batch[c] for c in ("mark", "doc_id", "text", "numbers"))):
-                text, wanted = text.as_py(), set(numbers.as_py())
-                data, at, count = text.encode("utf-8", "replace"), 0, 0
-                for number, start, end, body in chunks(text, least_words):
-                    if number in wanted:
-                        first = count + len(data[at:start].decode())
-                        at, count = end, first + len(data[start:end].decode())
-                        out.append((mark.as_py(), doc_id.as_py(), first, count, xxhash.xxh64_intdigest(body) - (1 << 63), body))
-            yield _batch(out, schema)
+            for mark, doc_id, text, numbers in zip(*(batch[c].to_pylist() for c in ("mark", "doc_id", "text", "numbers"))):
+                runs = Runs(text, least_words)
+                for first, last, start, end, key in np.stack([runs.first, runs.last, *runs.places(), runs.hash], axis=1)[numbers].tolist():
+                    out.append((mark, doc_id, start, end, key, b" ".join(runs.words[first:last])))
+            columns = zip(*out) if out else [[] for _ in schema]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return bodies
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _joined(starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Overlapping and touching spans as one: its start and end, one after another."""
+
+    def one(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        order = np.argsort(start, kind="stable")
+        start, end = start[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(start[1:] > end[:-1]) + 1
+        return np.stack([start[np.append(0, new)], end[np.append(new - 1, len(end) - 1)]], axis=1).ravel()
+
+    return pd.Series([one(s, e) for s, e in zip(starts, ends)], dtype=object)
+
+
 def marked(documents: DataFrame) -> DataFrame:
     """Add ``mark``, by which a document is found again; rows that repeat id and text share it."""
     return documents.withColumn("mark", F.xxhash64("doc_id", "text"))
@@ -93,10 +156,10 @@ def marked(documents: DataFrame) -> DataFrame:
 
 def repeated_passages(documents: DataFrame, least_words: int = 10) -> DataFrame:
     """Per document with something to remove: its mark and ``spans``, the first character and the
-    one after the last of each removed chunk, one after another.
+    one after the last of each removed passage, one after another.
 
-    The first occurrence, by document id and place, stays.  So do all where the hash is the same
-    but the bytes differ.
+    The first occurrence, by document id and place, stays, and so does what overlaps it.  So do all
+    where the hash is the same but the bytes differ.
     """
     texts = marked(documents.select(F.col("doc_id").cast("long"), "text"))
     found = texts.select("mark", "text").mapInArrow(_hashes(least_words), "mark long, number int, hash long")
@@ -110,10 +173,12 @@ def repeated_passages(documents: DataFrame, least_words: int = 10) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "mark", "start")
     first = bodies.groupBy(F.col("hash").alias("known")).agg(F.min(place).alias("first"))
     firsts = bodies.join(first, (F.col("hash") == F.col("known")) & (place == F.col("first")))
-    firsts = firsts.select("known", "first", F.col("body").alias("bytes")).dropDuplicates(["known"])
+    firsts = firsts.select("known", "first", F.col("end").alias("until"), F.col("body").alias("bytes")).dropDuplicates(["known"])
     same = (F.col("hash") == F.col("known")) & (F.col("body") == F.col("bytes")) & (place != F.col("first"))
-    spans = bodies.join(firsts, same).select("mark", "start", "end").distinct()
-    spans = spans.groupBy("mark").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("start", "end"))), lambda s: F.array(s["start"], s["end"]))).alias("spans"))
+    apart = (F.col("mark") != F.col("first.mark")) | (F.col("start") >= F.col("until"))
+    spans = bodies.join(firsts, same & apart).select("mark", "start", "end")
+    spans = spans.groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = spans.select("mark", _joined("found.start", "found.end").alias("spans"))
     return kept(spans, "passages-spans")
 
 
