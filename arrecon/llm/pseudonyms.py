@@ -18,8 +18,14 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DAY = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?!\.?[0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9])(?:(?:\+?1[ .-]?)?\([0-9]{3}\) ?|\+1[ .-]?[0-9]{3}[ .-]?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join((EMAIL, ADDRESS, DAY, SOCIAL, CARD, PHONE))
+#: Card numbers as they are printed: unbroken, 4-4-4-4 with or without 3 more, 4-6-5 and 4-6-4.
+PRINTED = (
+    r"(?<![0-9])(?:[0-9]{13,19}|(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?"
+    r"|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+)
+#: Otherwise grouped ones, which end before a phone number or a printed card number begins.
+CARD = rf"{PRINTED}|(?<![0-9])[0-9](?:(?:[ -](?!{PHONE}|{PRINTED}))?[0-9]){{12,18}}(?![0-9])"
+ANY = "|".join((EMAIL, ADDRESS, DAY, SOCIAL, PHONE, CARD))
 
 #: Days from 1900-01-01 on that dates are permuted among: two parts of 270.
 DAYS = 270 * 270
@@ -65,11 +71,23 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    digits = _digits(found)
-    middle = F.slice(digits, F.lit(2), F.size(digits) - 2)
-    body = F.concat(F.slice(digits, 1, 1), feistel(middle, F.transform(middle, lambda _: F.lit(10)), key + "card"))
-    check = (10 - luhn_sum(F.concat(body, F.array(F.lit(0).cast("bigint")))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _written(found, F.concat(body, F.array(check)))).otherwise(found)
+    """The number may be followed by another one, such as its three-digit code, which stays."""
+    valid = lambda text: luhn_sum(_digits(text)) % 10 == 0
+    shorter = F.regexp_extract(found, r"^(.*[0-9])[ -][0-9]+$", 1)
+    long_enough = F.length(F.regexp_replace(shorter, "[^0-9]", "")) >= 13
+    number = F.when(valid(found), found).when(long_enough & valid(shorter), shorter)
+
+    def own(number: Column) -> Column:
+        digits = _digits(number)
+        middle = F.slice(digits, F.lit(2), F.size(digits) - 2)
+        body = F.concat(F.slice(digits, 1, 1), feistel(middle, F.transform(middle, lambda _: F.lit(10)), key + "card"))
+        check = (10 - luhn_sum(F.concat(body, F.array(F.lit(0).cast("bigint")))) % 10) % 10
+        return _written(number, F.concat(body, F.array(check)))
+
+    def whole(number: Column) -> Column:
+        return F.when(number.isNull(), found).otherwise(F.concat(own(number), F.substring(found, F.length(number) + 1, F.length(found))))
+
+    return F.get(F.transform(F.array(number), whole), F.lit(0))  # the number is worked out once
 
 
 def _phone(found: Column, key: str) -> Column:
