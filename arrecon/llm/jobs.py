@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arrecon.llm import (
     inner_products,
     language_model,
+    lexical,
+    minhash,
     mixing,
     neighbours,
     packing,
@@ -70,3 +72,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by word counts and by the attention model."""
     return language_model.score_texts(_table(spark, folder, "documents"))
+
+
+def item_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that hold most of each benchmark item's terms, by weight."""
+    return lexical.best_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by the word shingles that documents share, and whether it stays."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
