@@ -7,8 +7,9 @@ instead of 576.  Two sets with a similarity of 0.8 miss each other in all tables
 hundred thousand times.
 
 What shares a key is only a candidate; links are confirmed on the whole sets.  First, every document of a
-bucket is compared with one of its documents, which joins most of a large group of copies.  Then
-only documents that are still apart need comparing with each other.
+bucket is compared with one of its documents, which joins most of a large group of copies.  The
+documents of buckets that are still apart are then compared in blocks of bounded size, which return
+only links that join something new, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrecon.llm.tokens import batches
@@ -27,8 +28,8 @@ from arrecon.session import kept
 
 #: Half keys in each of the two collections.
 HALVES = 12
-#: Buckets choose another document to compare with so often before the rest is compared in pairs.
-ROUNDS = 2
+#: Shingles that a block of documents holds, about, so that a task can compare two blocks.
+BLOCK = 1_000_000
 #: Shingles of compared documents that a task remembers.
 _REMEMBERED = 4_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -104,44 +105,78 @@ def _similar(words: int, percent: int):
     return similar
 
 
+def joining_links(sets: Sequence[np.ndarray], roots: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets whose roots differ, no more than it takes to join all such roots."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    ends = np.cumsum(sizes)
+    _, names, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(names, kind="stable")]
+    starts = np.cumsum(held) - held
+    _, roots, members = np.unique(roots, return_inverse=True, return_counts=True)
+    out = []
+    for one in np.flatnonzero(roots != np.argmax(members)):  # of two roots, one is not the most frequent
+        own = names[ends[one] - sizes[one] : ends[one]]
+        each = np.arange(held[own].sum()) + np.repeat(starts[own] - np.cumsum(held[own]) + held[own], held[own])
+        shared = np.bincount(holders[each], minlength=len(sets))
+        for other in np.flatnonzero(100 * shared >= percent * (sizes + sizes[one] - shared)):
+            if roots[other] != roots[one]:
+                roots[roots == roots[other]] = roots[one]
+                out.append((int(one), int(other)))
+    return out
+
+
+def _in_blocks(rest: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the sets of ``rest`` (node, size, root, cluster) that join different roots of a cluster.
+
+    Only sets of similar size can link, so a cluster is split by size, each set standing in two
+    neighbouring classes, and large classes further into blocks, any two of which meet in some task.
+    """
+    step = 1.001 * F.log(F.lit(100 / percent))
+    rows = rest.withColumn("class", F.explode(F.array(*[F.floor(F.log("size") / step) + k for k in (0, 1)])))
+    blocks = rows.groupBy("cluster", "class").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("least"), F.max("root").alias("most"))
+    rows = rows.join(blocks.filter("least < most").drop("least", "most"), ["cluster", "class"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or with <> block")
+    rows = rows.join(texts, "node").select("cluster", "class", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "node", "root", "text")
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = [shingles(text.cast(pa.large_binary()).as_py(), words) for text in table["text"]]
+        found = np.array(joining_links(sets, table["root"].to_numpy(), percent), np.int64).reshape(-1, 2)
+        return pa.table(dict(zip("ab", table["node"].to_numpy()[found].T)))
+
+    return rows.groupBy("cluster", "class", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links a and b that join all sets which near-duplicates connect.
 
     ``nodes`` has a row per distinct set: node, size, row, left and right; ``texts`` has row and text.
     """
-    keys = nodes.select("node", "size", "row", F.posexplode("left").alias("i", "x"), "right")
-    keys = keys.select("node", "size", "row", "i", "x", F.posexplode("right").alias("j", "y"))
-    keys = keys.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node", "size", "row")
-    several = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    members = kept(keys.join(several.select("key"), "key"), "minhash-buckets")
-    wanted = members.select("node", "row").distinct()
-    texts = kept(texts.join(wanted, "row").select("node", "text").dropDuplicates(["node"]), "minhash-texts")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        for side in "ba":
-            pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
-        return kept(pairs.mapInArrow(_similar(words, percent), "a long, b long"), "minhash-links")
-
-    found, roots = None, members.select(F.col("node").alias("of"), F.col("node").alias("root")).distinct()
-    close = 100 * F.least("size", "its_size") >= percent * F.greatest("size", "its_size")
-    for turn in range(ROUNDS + 1):
-        rows = members.join(roots, F.col("node") == F.col("of"))
-        if turn < ROUNDS:
-            other = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("other"), F.col("size").alias("its_size"), F.col("root").alias("its_root")))
-            others = rows.groupBy(F.col("key").alias("its_key")).agg(other.alias("one")).select("its_key", "one.*")
-        else:
-            apart = rows.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-            rows = kept(rows.join(apart.select("key"), "key"), "minhash-rest")
-            others = rows.select(F.col("key").alias("its_key"), F.col("node").alias("other"), F.col("size").alias("its_size"), F.col("root").alias("its_root"))
-        differ = F.col("root") < F.col("its_root") if turn == ROUNDS else F.col("root") != F.col("its_root")
-        new = confirmed(rows.join(others, (F.col("key") == F.col("its_key")) & differ & close))
-        found = new if found is None else found.union(new)
-        if turn < ROUNDS:
-            joined = components(found)
-            roots = members.select(F.col("node").alias("of")).distinct().join(joined, F.col("of") == joined["node"], "left")
-            roots = kept(roots.select("of", F.coalesce("root", "of").alias("root")), "minhash-roots")
-    return found
+    keys = nodes.select("node", F.posexplode("left").alias("i", "x"), "right").select("node", "i", "x", F.posexplode("right").alias("j", "y"))
+    bucket = Window.partitionBy("key").orderBy("node")
+    alone = F.lag("node").over(bucket).isNull() & F.lead("node").over(bucket).isNull()
+    members = keys.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node").withColumn("alone", alone).filter("not alone").drop("alone")
+    members = kept(members, "minhash-buckets")
+    sizes = kept(members.select("node").distinct().join(nodes.select("node", "size", "row"), "node"), "minhash-candidates")
+    texts = kept(texts.join(sizes.select("node", "row"), "row").select("node", "text").dropDuplicates(["node"]), "minhash-texts")
+
+    first = members.groupBy("key").agg(F.min("node").alias("first"))
+    pairs = members.join(first, "key").filter("node <> first").select("node", "first").distinct()
+    for side in ("first", "node"):
+        pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size")), side)
+    pairs = pairs.filter(100 * F.least("first_size", "node_size") >= percent * F.greatest("first_size", "node_size"))
+    pairs = pairs.select(F.col("first").alias("a"), F.col("node").alias("b"))
+    for side in "ba":
+        pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
+    found = kept(pairs.mapInArrow(_similar(words, percent), "a long, b long"), "minhash-links")
+
+    roots = sizes.join(components(found), "node", "left").select("node", "size", F.coalesce("root", "node").alias("root"))
+    roots = kept(roots, "minhash-roots")
+    rows = members.join(roots, "node")
+    apart = rows.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
+    apart = kept(rows.join(apart, "key").select("node", "size", "root", "least").distinct(), "minhash-apart")
+    clusters = components(apart.select(F.col("root").alias("a"), F.col("least").alias("b")))
+    rest = apart.select("node", "size", "root").distinct().join(clusters.toDF("of", "cluster"), F.col("root") == F.col("of"))
+    return found.union(kept(_in_blocks(rest.drop("of"), texts, words, percent), "minhash-links"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 4, percent: int = 80) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from arrecon.llm import minhash
 
@@ -45,7 +46,10 @@ def variants():
     return rows
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 500])
+def test_groups_equal_all_pairs(spark, monkeypatch, block):
+    """Also where candidates are compared in several blocks."""
+    monkeypatch.setattr(minhash, "BLOCK", block)
     rows = made_up() + variants() + [(3000, "Two words"), (3001, "two  WORDS\n"), (3002, "words two")]
     rows = [(*r[:2], *[None] * 5) for r in rows]
     found = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()
