@@ -1,11 +1,15 @@
 """Remove passages that repeat across documents.
 
-Lines, and long lines further at their sentence ends, are the pieces of a text.  From every piece on,
-and up to every piece, the shortest run of several pieces with enough words is hashed, so a shared
-passage is covered to its first and last piece wherever it stands.  Where a text has no such run within
-a window of words, windows of words are hashed, chosen so that every :data:`SURE` successive words hold
-one.  Runs whose hash occurs again are compared byte by byte with the first occurrence, which stays;
-the others are removed.
+Lines, and long lines further at their sentence ends, are the pieces of a text.  A rolling hash over
+the words of successive pieces gives each boundary a value, and the least value within any few words
+chooses where a chunk of several pieces begins.  So the choice depends on the words around it alone,
+and texts that share a passage choose the same chunks in it wherever it stands.  Where a text has no boundary
+for long, chunks begin amid a piece by the same rule.
+
+Documents that share a chunk are then compared piece by piece: from every piece on, and up to every piece,
+the shortest run of several pieces with enough words is looked up, which extends a match to its first
+and last piece.  Runs that occur again are compared byte by byte with the first occurrence, which
+stays; the others are removed.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from arrecon.session import kept
@@ -26,6 +30,8 @@ from arrecon.session import kept
 SURE = 50
 #: Words of a window; one in every ``SURE - WINDOW + 1`` successive windows is hashed.
 WINDOW = 26
+#: Of the boundaries within so many words, the one with the least hash begins a chunk.
+SPREAD = 16
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -46,9 +52,20 @@ def _factors(count: int) -> list[np.ndarray]:
     return _tables
 
 
+def _least_of(value: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` successive values stands."""
+    place = np.uint64((1 << 24) - 1)  # the low bits tell where a value stands
+    value, reach = value & ~place | np.arange(len(value), dtype=np.uint64) & place, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        value, reach = np.minimum(value[:-step], value[step:]), reach + step
+    least = (value & place).astype(np.int64)
+    return least[np.append(True, least[1:] != least[:-1])[: len(least)]]
+
+
 class Runs:
     """The runs of words of a text by which it is compared: ``first`` and ``last`` (exclusive) word,
-    and ``hash``, which depends on the words alone."""
+    and ``hash``, which depends on the words alone.  ``chunks`` are the hashes of those that are chosen."""
 
     def __init__(self, text: str | None, least_words: int):
         self.data = (text or "").encode("utf-8", "replace")
@@ -74,6 +91,7 @@ class Runs:
         fits, reaches = after < len(pieces), before >= 0
         long = np.flatnonzero(np.diff(pieces) >= SURE)
         windows = self._windows(pieces, np.where(fits, pieces[np.minimum(after, len(pieces) - 1)], count + WINDOW))
+        self.chunks = np.append(self._chosen(pieces[fits], pieces[after[fits]]), self._hash(windows, windows + WINDOW)).view(np.int64)
         first = np.concatenate([pieces[fits], pieces[before[reaches]], pieces[long], windows])
         last = np.concatenate([pieces[after[fits]], pieces[reaches], pieces[long + 1], windows + WINDOW])
         both = np.sort(first * (count + 1) + last)
@@ -89,16 +107,24 @@ class Runs:
         if len(start) < several:
             return np.zeros(0, np.int64)
         held = np.append(reach[0], np.repeat(reach[1:], np.diff(pieces)))[: len(start)] <= start + WINDOW
-        place = np.uint64((1 << 24) - 1)  # the low bits tell where a value stands
-        value = np.where(held, ~place, (self._sums[WINDOW:] - self._sums[:-WINDOW]) * self._back[: len(start)] & ~place) | start.astype(np.uint64) & place
-        width = 1
-        while width < several:  # the least of ``width`` successive values
-            step = min(width, several - width)
-            value, width = np.minimum(value[:-step], value[step:]), width + step
-        least = (value & place).astype(np.int64)
-        least = least[np.append(True, least[1:] != least[:-1])]
+        value = np.where(held, ~np.uint64(0), (self._sums[WINDOW:] - self._sums[:-WINDOW]) * self._back[: len(start)])
+        least = _least_of(value, several)
         return least[~held[least]]
 
+    def _chosen(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the runs that begin chunks.
+
+        Runs too long to end within :data:`SURE` words of every boundary that they compete with are all
+        chosen, so any shared :data:`SURE` words with a run in them hold a chosen one.
+        """
+        hashes = self._hash(first, last)
+        short = last - first <= SURE - SPREAD
+        value = np.full(len(self.words) + SPREAD, ~np.uint64(0))
+        value[first[short]] = hashes[short]
+        chosen = ~short
+        chosen[np.searchsorted(first, np.intersect1d(_least_of(value, SPREAD), first[short]))] = True
+        return hashes[chosen]
+
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """The first character of each run and the one after its last, white space behind it included."""
         signs = np.frombuffer(self.data, np.uint8)
@@ -107,35 +133,71 @@ class Runs:
         return edges[self.first], edges[self.last]
 
 
-def _hashes(least_words: int):
-    def hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(least_words: int):
+    """The hashes of the chosen chunks of each text."""
+
+    def chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [np.unique(Runs(text.as_py(), least_words).chunks, return_counts=True) for text in batch["text"]]
+            sizes = np.fromiter((len(hashes) for hashes, _ in found), np.int64, len(found))
+            columns = [np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found)] or [np.zeros(0, np.int64)] * 2
+            columns = [np.repeat(batch["mark"].to_numpy(), sizes), columns[0], columns[1] > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "hash", "again"])
+
+    return chunks
+
+
+def _runs(least_words: int):
+    """All runs of each text."""
+
+    def runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [Runs(text.as_py(), least_words).hash for text in batch["text"]]
-            sizes = np.array([len(x) for x in found], np.int64)
-            numbers = np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in sizes]])
-            columns = [np.repeat(batch["mark"].to_numpy(), sizes), numbers.astype(np.int32), np.concatenate([np.zeros(0, np.int64), *found])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "number", "hash"])
+            found = [Runs(text.as_py(), least_words) for text in batch["text"]]
+            sizes = pa.array(np.repeat(np.arange(len(found)), [len(r.hash) for r in found]))
+            columns = [np.concatenate([np.zeros(0, np.int64), *[getattr(r, c) for r in found]]) for c in ("first", "last", "hash")]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(sizes), batch["mark"].take(sizes), *map(pa.array, columns)], ["doc_id", "mark", "first", "last", "hash"])
 
-    return hashes
+    return runs
 
 
 def _bodies(least_words: int):
-    """The words and place of the runs listed in ``numbers``."""
-    schema = pa.schema([("mark", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.int64()), ("body", pa.binary())])
+    """The words and place of the runs listed in ``wanted``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("first", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.int64()), ("body", pa.binary())])
 
     def bodies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
-            for mark, doc_id, text, numbers in zip(*(batch[c].to_pylist() for c in ("mark", "doc_id", "text", "numbers"))):
+            for doc_id, mark, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "mark", "text", "wanted"))):
                 runs = Runs(text, least_words)
-                for first, last, start, end, key in np.stack([runs.first, runs.last, *runs.places(), runs.hash], axis=1)[numbers].tolist():
-                    out.append((mark, doc_id, start, end, key, b" ".join(runs.words[first:last])))
+                chosen = np.isin(runs.first * (len(runs.words) + 1) + runs.last, [w["first"] * (len(runs.words) + 1) + w["last"] for w in wanted])
+                for first, last, start, end, key in np.stack([runs.first, runs.last, *runs.places(), runs.hash], axis=1)[chosen].tolist():
+                    out.append((doc_id, mark, first, start, end, key, b" ".join(runs.words[first:last])))
             columns = zip(*out) if out else [[] for _ in schema]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return bodies
 
 
+def covering(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Places of few runs that cover all words which any of the runs covers."""
+    chosen: list[int] = []
+    farthest, reached = None, -1
+    for k in np.argsort(first, kind="stable").tolist():
+        if first[k] > reached and farthest is not None:
+            chosen.append(farthest)
+            farthest, reached = None, last[farthest]
+        if first[k] > reached:  # a gap
+            reached = first[k]
+        if last[k] > (reached if farthest is None else last[farthest]):
+            farthest = k
+    return np.array(chosen if farthest is None else [*chosen, farthest], np.int64)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _few(first: pd.Series, last: pd.Series) -> pd.Series:
+    return pd.Series(map(covering, first, last), dtype=object)
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def _joined(starts: pd.Series, ends: pd.Series) -> pd.Series:
     """Overlapping and touching spans as one: its start and end, one after another."""
@@ -162,24 +224,28 @@ def repeated_passages(documents: DataFrame, least_words: int = 10) -> DataFrame:
     where the hash is the same but the bytes differ.
     """
     texts = marked(documents.select(F.col("doc_id").cast("long"), "text"))
-    found = texts.select("mark", "text").mapInArrow(_hashes(least_words), "mark long, number int, hash long")
-    found = kept(found, "passages-hashes")
-    again = found.groupBy("hash").count().filter("count > 1").select(F.col("hash").alias("known"))
-    wanted = found.join(again, F.col("hash") == F.col("known")).groupBy("mark").agg(F.collect_set("number").alias("numbers"))
-    wanted = wanted.withColumnRenamed("mark", "of")
-    bodies = texts.join(wanted, F.col("mark") == F.col("of")).select("mark", "doc_id", "text", "numbers")
-    bodies = bodies.mapInArrow(_bodies(least_words), "mark long, doc_id long, start long, end long, hash long, body binary")
-    bodies = kept(bodies, "passages-bodies")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "mark", "start")
-    first = bodies.groupBy(F.col("hash").alias("known")).agg(F.min(place).alias("first"))
-    firsts = bodies.join(first, (F.col("hash") == F.col("known")) & (place == F.col("first")))
-    firsts = firsts.select("known", "first", F.col("end").alias("until"), F.col("body").alias("bytes")).dropDuplicates(["known"])
-    same = (F.col("hash") == F.col("known")) & (F.col("body") == F.col("bytes")) & (place != F.col("first"))
-    apart = (F.col("mark") != F.col("first.mark")) | (F.col("start") >= F.col("until"))
-    spans = bodies.join(firsts, same & apart).select("mark", "start", "end")
-    spans = spans.groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    spans = spans.select("mark", _joined("found.start", "found.end").alias("spans"))
-    return kept(spans, "passages-spans")
+    chunks = texts.select("mark", "text").mapInArrow(_chunks(least_words), "mark long, hash long, again boolean")
+    same = Window.partitionBy("hash").orderBy("mark")
+    again = F.col("again") | F.lag("mark").over(same).isNotNull() | F.lead("mark").over(same).isNotNull()
+    sharing = kept(chunks.withColumn("again", again).filter("again").select("mark").distinct(), "passages-sharing")
+    texts = texts.join(sharing, "mark")
+
+    runs = texts.select("doc_id", "mark", "text").mapInArrow(_runs(least_words), "doc_id long, mark long, first long, last long, hash long")
+    place = Window.partitionBy("hash").orderBy(F.col("doc_id").isNull(), "doc_id", "mark", "first")
+    runs = runs.withColumn("of", F.first(F.struct("mark", "first", "last")).over(place))
+    later = runs.filter((F.col("mark") != F.col("of.mark")) | (F.col("first") >= F.col("of.last")))
+    later = later.groupBy("mark").agg(F.collect_list(F.struct("first", "last", "of")).alias("runs"))
+    few = F.transform(_few("runs.first", "runs.last"), lambda k: F.get("runs", k.cast("int")))
+    later = kept(later.select("mark", F.explode(few).alias("run")).select("mark", "run.*"), "passages-later")
+
+    wanted = later.select("mark", "first", "last").union(later.select("of.mark", "of.first", "of.last")).groupBy("mark").agg(F.collect_set(F.struct("first", "last")).alias("wanted"))
+    bodies = texts.join(wanted, "mark").select("doc_id", "mark", "text", "wanted").mapInArrow(
+        _bodies(least_words), "doc_id long, mark long, first long, start long, end long, hash long, body binary"
+    )
+    bodies = bodies.withColumn("its", F.first(F.struct("mark", "first", "body")).over(place))
+    spans = bodies.filter((F.col("body") == F.col("its.body")) & ((F.col("mark") != F.col("its.mark")) | (F.col("first") != F.col("its.first"))))
+    spans = spans.groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    return kept(spans.select("mark", _joined("found.start", "found.end").alias("spans")), "passages-spans")
 
 
 def passage_report(documents: DataFrame) -> DataFrame:
