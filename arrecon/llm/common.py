@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,11 @@ def held_out(doc_id: Column, folds: int) -> Column:
 def uniform(key: Column) -> Column:
     """A number strictly between 0 and 1 from a 64-bit hash."""
     return (F.pmod(key, F.lit(1 << 52)) + 0.5) / float(1 << 52)
+
+
+def broadcast_if_few(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark a written table of one or two numbers a row for broadcast, unless it has more than ``most`` rows.
+
+    Joined to whole texts, it then saves shuffling them all; a longer table is joined as Spark sees fit.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

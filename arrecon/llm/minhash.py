@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrecon.llm.common import broadcast_if_few
 from arrecon.llm.tokens import batches
 from arrecon.operators.components import components
 from arrecon.session import kept
@@ -157,7 +158,7 @@ def links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataF
     members = keys.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node").withColumn("alone", alone).filter("not alone").drop("alone")
     members = kept(members, "minhash-buckets")
     sizes = kept(members.select("node").distinct().join(nodes.select("node", "size", "row"), "node"), "minhash-candidates")
-    texts = kept(texts.join(sizes.select("node", "row"), "row").select("node", "text").dropDuplicates(["node"]), "minhash-texts")
+    texts = kept(texts.join(broadcast_if_few(sizes.select("node", "row")), "row").select("node", "text").dropDuplicates(["node"]), "minhash-texts")
 
     first = members.groupBy("key").agg(F.min("node").alias("first"))
     pairs = members.join(first, "key").filter("node <> first").select("node", "first").distinct()
