@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
+
+from arrecon.llm.common import broadcast_if_few
 from arrecon.session import kept
 
 
@@ -63,18 +65,32 @@ def _least_of(value: np.ndarray, width: int) -> np.ndarray:
     return least[np.append(True, least[1:] != least[:-1])[: len(least)]]
 
 
-class Runs:
-    """The runs of words of a text by which it is compared: ``first`` and ``last`` (exclusive) word,
-    and ``hash``, which depends on the words alone.  ``chunks`` are the hashes of those that are chosen."""
+class Words:
+    """The words of a text and where they begin."""
 
-    def __init__(self, text: str | None, least_words: int):
+    def __init__(self, text: str | None):
         self.data = (text or "").encode("utf-8", "replace")
         self.words = self.data.split()
-        signs, count = np.frombuffer(self.data, np.uint8), len(self.words)
-        blank = np.ones(len(signs) + 2, bool)
-        blank[1:-1] = (signs == 32) | (signs - np.uint8(9) < 5)
+        self.signs = np.frombuffer(self.data, np.uint8)
+        blank = np.ones(len(self.signs) + 2, bool)
+        blank[1:-1] = (self.signs == 32) | (self.signs - np.uint8(9) < 5)
         turns = np.flatnonzero(blank[1:] != blank[:-1])
-        self.starts, stops = turns[::2], turns[1::2]
+        self.starts, self.stops = turns[::2], turns[1::2]
+
+    def places(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first character of runs of words and the one after their last, white space behind them included."""
+        characters = np.concatenate([[0], np.cumsum((self.signs & 0xC0) != 0x80)])
+        edges = characters[np.concatenate([[0], self.starts[1:], [len(self.signs)]])]
+        return edges[first], edges[last]
+
+
+class Runs(Words):
+    """The runs of words of a text by which it is compared: ``first`` and ``last`` (exclusive) word,
+    and ``hash``, which depends on the words alone.  ``chunks`` are the hashes of those that are chosen."""
+
+    def __init__(self, text: str | None, least_words: int):
+        super().__init__(text)
+        signs, stops, count = self.signs, self.stops, len(self.words)
         ends = (signs[stops[:-1] - 1] == ord(".")) & (signs[stops[:-1]] == 32)
         breaks = np.searchsorted(self.starts, np.flatnonzero(signs == 10))
         ends[breaks[(breaks > 0) & (breaks < count)] - 1] = True
@@ -125,14 +141,6 @@ class Runs:
         chosen[np.searchsorted(first, np.intersect1d(_least_of(value, SPREAD), first[short]))] = True
         return hashes[chosen]
 
-    def places(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first character of each run and the one after its last, white space behind it included."""
-        signs = np.frombuffer(self.data, np.uint8)
-        characters = np.concatenate([[0], np.cumsum((signs & 0xC0) != 0x80)])
-        edges = characters[np.concatenate([[0], self.starts[1:], [len(signs)]])]
-        return edges[self.first], edges[self.last]
-
-
 def _chunks(least_words: int):
     """The hashes of the chosen chunks of each text."""
 
@@ -148,34 +156,38 @@ def _chunks(least_words: int):
 
 
 def _runs(least_words: int):
-    """All runs of each text."""
+    """The different runs of each text, with the first words of all their occurrences and their length."""
 
     def runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = [Runs(text.as_py(), least_words) for text in batch["text"]]
-            sizes = pa.array(np.repeat(np.arange(len(found)), [len(r.hash) for r in found]))
-            columns = [np.concatenate([np.zeros(0, np.int64), *[getattr(r, c) for r in found]]) for c in ("first", "last", "hash")]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(sizes), batch["mark"].take(sizes), *map(pa.array, columns)], ["doc_id", "mark", "first", "last", "hash"])
+            text = np.repeat(np.arange(len(found)), [len(r.hash) for r in found])
+            first, last, hashes = (np.concatenate([np.zeros(0, np.int64), *[getattr(r, c) for r in found]]) for c in ("first", "last", "hash"))
+            order = np.lexsort((first, hashes, text))
+            text, first, last, hashes = text[order], first[order], last[order], hashes[order]
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[: len(text)])
+            firsts = pa.ListArray.from_arrays(pa.array(np.append(new, len(text)), pa.int32()), pa.array(first))
+            columns = [batch[c].take(pa.array(text[new])) for c in ("doc_id", "mark")]
+            columns += [pa.array(hashes[new]), firsts, pa.array((last - first)[new])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "hash", "firsts", "length"])
 
     return runs
 
 
-def _bodies(least_words: int):
+def _bodies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words and place of the runs listed in ``wanted``."""
     schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("first", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.int64()), ("body", pa.binary())])
-
-    def bodies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            out = []
-            for doc_id, mark, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "mark", "text", "wanted"))):
-                runs = Runs(text, least_words)
-                chosen = np.isin(runs.first * (len(runs.words) + 1) + runs.last, [w["first"] * (len(runs.words) + 1) + w["last"] for w in wanted])
-                for first, last, start, end, key in np.stack([runs.first, runs.last, *runs.places(), runs.hash], axis=1)[chosen].tolist():
-                    out.append((doc_id, mark, first, start, end, key, b" ".join(runs.words[first:last])))
-            columns = zip(*out) if out else [[] for _ in schema]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-    return bodies
+    for batch in rows:
+        out = []
+        for doc_id, mark, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "mark", "text", "wanted"))):
+            words = Words(text)
+            first = np.array([w["first"] for w in wanted])
+            last = first + [w["length"] for w in wanted]
+            starts, ends = words.places(first, last)
+            for w, a, b, start, end in zip(wanted, first.tolist(), last.tolist(), starts.tolist(), ends.tolist()):
+                out.append((doc_id, mark, a, start, end, w["hash"], b" ".join(words.words[a:b])))
+        columns = zip(*out) if out else [[] for _ in schema]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def covering(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -194,8 +206,8 @@ def covering(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def _few(first: pd.Series, last: pd.Series) -> pd.Series:
-    return pd.Series(map(covering, first, last), dtype=object)
+def _few(first: pd.Series, length: pd.Series) -> pd.Series:
+    return pd.Series([covering(f, f + n) for f, n in zip(first, length)], dtype=object)
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -228,20 +240,22 @@ def repeated_passages(documents: DataFrame, least_words: int = 10) -> DataFrame:
     same = Window.partitionBy("hash").orderBy("mark")
     again = F.col("again") | F.lag("mark").over(same).isNotNull() | F.lead("mark").over(same).isNotNull()
     sharing = kept(chunks.withColumn("again", again).filter("again").select("mark").distinct(), "passages-sharing")
-    texts = texts.join(sharing, "mark")
-
-    runs = texts.select("doc_id", "mark", "text").mapInArrow(_runs(least_words), "doc_id long, mark long, first long, last long, hash long")
-    place = Window.partitionBy("hash").orderBy(F.col("doc_id").isNull(), "doc_id", "mark", "first")
-    runs = runs.withColumn("of", F.first(F.struct("mark", "first", "last")).over(place))
-    later = runs.filter((F.col("mark") != F.col("of.mark")) | (F.col("first") >= F.col("of.last")))
-    later = later.groupBy("mark").agg(F.collect_list(F.struct("first", "last", "of")).alias("runs"))
-    few = F.transform(_few("runs.first", "runs.last"), lambda k: F.get("runs", k.cast("int")))
+    texts = texts.join(broadcast_if_few(sharing), "mark")
+
+    runs = texts.select("doc_id", "mark", "text").mapInArrow(_runs(least_words), "doc_id long, mark long, hash long, firsts array<long>, length long")
+    place = Window.partitionBy("hash").orderBy(F.col("doc_id").isNull(), "doc_id", "mark")
+    runs = runs.withColumn("its", F.first(F.struct("mark", F.col("firsts")[0].alias("first"))).over(place))
+    apart = F.filter("firsts", lambda first: (F.col("mark") != F.col("its.mark")) | (first >= F.col("its.first") + F.col("length")))
+    later = runs.select("mark", "hash", "length", "its", F.explode(apart).alias("first"))
+    later = later.groupBy("mark").agg(F.collect_list(F.struct("first", "length", "hash", "its")).alias("runs"))
+    few = F.transform(_few("runs.first", "runs.length"), lambda k: F.get("runs", k.cast("int")))
     later = kept(later.select("mark", F.explode(few).alias("run")).select("mark", "run.*"), "passages-later")
 
-    wanted = later.select("mark", "first", "last").union(later.select("of.mark", "of.first", "of.last")).groupBy("mark").agg(F.collect_set(F.struct("first", "last")).alias("wanted"))
-    bodies = texts.join(wanted, "mark").select("doc_id", "mark", "text", "wanted").mapInArrow(
-        _bodies(least_words), "doc_id long, mark long, first long, start long, end long, hash long, body binary"
-    )
+    wanted = later.select("mark", "first", "length", "hash").union(later.select("its.mark", "its.first", "length", "hash"))
+    wanted = wanted.groupBy("mark").agg(F.collect_set(F.struct("first", "length", "hash")).alias("wanted"))
+    bodies = texts.join(wanted, "mark").select("doc_id", "mark", "text", "wanted")
+    bodies = bodies.mapInArrow(_bodies, "doc_id long, mark long, first long, start long, end long, hash long, body binary")
+    place = Window.partitionBy("hash").orderBy(F.col("doc_id").isNull(), "doc_id", "mark", "first")
     bodies = bodies.withColumn("its", F.first(F.struct("mark", "first", "body")).over(place))
     spans = bodies.filter((F.col("body") == F.col("its.body")) & ((F.col("mark") != F.col("its.mark")) | (F.col("first") != F.col("its.first"))))
     spans = spans.groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("found"))
