@@ -232,3 +232,29 @@ def clearing_groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("group_lines"), F.sum("amount").cast(AMOUNT).alias("difference")
     )
     return grouped.join(sums, "group_id").select("id", "type", "group_id", "group_lines", "difference")
+
+
+def receivables_subtotals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Open terms by country, city and customer, with subtotals and a grand total, in one pass.
+
+    A customer stands at the place of its partner row with the least id.  ``level`` tells a subtotal
+    from a place whose country or city is null.
+    """
+    place = F.min(F.struct("account_id", "country", "city"))
+    places = eligible_customers(accounts).where("debtor_number IS NOT NULL").groupBy("debtor_number").agg(place.alias("at"))
+    customers = (
+        open_terms(lines)
+        .groupBy("debtor_number")
+        .agg(F.count("*").alias("open_terms"), F.sum(F.coalesce("amount_dc", F.lit(0))).alias("saldo"))
+        .join(places, "debtor_number")
+        .select("at.country", "at.city", "debtor_number", "open_terms", "saldo")
+    )
+    columns = [F.col(c) for c in ("country", "city", "debtor_number")]
+    sums = customers.groupingSets([columns, columns[:2], columns[:1], []], *columns).agg(
+        F.grouping_id().alias("left_out"),
+        F.count("*").alias("customers"),
+        F.sum("open_terms").alias("open_terms"),
+        F.sum("saldo").cast(AMOUNT).alias("saldo"),
+    )
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "customer", 1, "city", 3, "country", 7, "total")]), F.col("left_out").cast("int"))
+    return sums.select(level.alias("level"), "country", "city", "debtor_number", "customers", "open_terms", "saldo")

@@ -10,7 +10,9 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "modified_at"
@@ -34,3 +36,20 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "id") -
     """Merge ``batch`` into ``current``: the newer row of each id wins, ties broken as above."""
     merged = batch if current is None else current.unionByName(batch)
     return latest_rows(merged, key)
+
+
+def line_history(df: DataFrame, key: str = "id", version: str = VERSION_COLUMN) -> DataFrame:
+    """Every state of every ``key`` with ``valid_to``: when the next state replaced it, null for the last.
+
+    Of different rows that share key and version the greatest counts, comparing columns in table order.
+    One shuffle on ``key`` serves both windows.
+    """
+    states = Window.partitionBy(key, version).orderBy(F.struct(*df.columns).desc())
+    one = df.repartition(key).withColumn("_place", F.row_number().over(states)).where("_place = 1").drop("_place")
+    return one.withColumn("valid_to", F.lead(version).over(Window.partitionBy(key).orderBy(version)))
+
+
+def known_at(history: DataFrame, moment: dt.datetime, version: str = VERSION_COLUMN) -> DataFrame:
+    """The rows of a history that held at ``moment``, at most one of each key, without ``valid_to``."""
+    at = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return history.where((F.col(version) <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_to")

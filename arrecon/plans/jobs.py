@@ -23,11 +23,12 @@ from arrecon.functions.rules import (
     round_money,
     truncate_text,
 )
-from arrecon.operators import balances, matching, open_items, quality, rollup
+from arrecon.operators import balances, matching, open_items, partners, payments, quality, receipts, rollup
+from arrecon.operators.upsert import line_history
 from arrecon.operators.fact import receivables_fact as build_fact, receivables_items
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
 from arrecon.plans import reports, runs
-from arrecon.session import job_dir, run_dir
+from arrecon.session import job_dir, kept, run_dir
 from arrecon.streaming.versioned import STORE_LAYOUT
 from arrecon.streaming import ledger_streams as streams
 from arrecon.sources import scan
@@ -433,6 +434,69 @@ def clearing_groups(spark: SparkSession, base: str) -> DataFrame:
     return open_items.clearing_groups(_ledger(spark, base).current_tx)
 
 
+def receivables_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """What customers still owe by country, city and customer, with subtotals and a grand total."""
+    ledger = _ledger(spark, base)
+    return open_items.receivables_subtotals(ledger.current_tx, ledger.accounts)
+
+
+def receipt_reference_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Open invoice terms that the payment text of an unallocated receipt names."""
+    return receipts.reference_matches(_ledger(spark, base).current_tx)
+
+
+def combined_receipt_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Two or three open invoice terms of the same debtor that add up to an unallocated receipt."""
+    return receipts.combined_matches(_ledger(spark, base).current_tx)
+
+
+# ------------------------------------------------------------------ payment behaviour
+
+
+def realised_exchange_differences(spark: SparkSession, base: str) -> DataFrame:
+    """What each foreign-currency invoice won or lost between invoice and payment."""
+    ledger = _ledger(spark, base)
+    return payments.exchange_differences(ledger.current_tx, ledger.accounts)
+
+
+def overdue_periods(spark: SparkSession, base: str) -> DataFrame:
+    """When each customer was overdue without a break, and with how much at worst."""
+    ledger = _ledger(spark, base)
+    return payments.overdue_periods(ledger.current_tx, ledger.accounts, REPORT_AS_OF)
+
+
+def _aged_terms(spark: SparkSession, base: str) -> DataFrame:
+    ledger = _ledger(spark, base)
+    return payments.aged_terms(ledger.current_tx, ledger.accounts, REPORT_AS_OF)
+
+
+def payment_survival(spark: SparkSession, base: str) -> DataFrame:
+    """The share of invoices still unpaid after any number of days."""
+    return payments.payment_survival(_aged_terms(spark, base))
+
+
+def cash_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Money expected from each customer in each of the 13 weeks after the report date."""
+    aged = kept(_aged_terms(spark, base), "cash_forecast")
+    return payments.cash_forecast(aged, payments.payment_survival(aged), REPORT_AS_OF)
+
+
+def unusual_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice terms whose amount is far from what the customer is usually invoiced."""
+    ledger = _ledger(spark, base)
+    return payments.unusual_amounts(ledger.current_tx, ledger.accounts)
+
+
+def distinct_payers_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """How many different customers paid in any span of months, from saved monthly summaries."""
+    return payments.payers_by_period(kept(payments.monthly_payers(_ledger(spark, base).current_tx), "monthly_payers"))
+
+
+def similar_partner_names(spark: SparkSession, base: str) -> DataFrame:
+    """Partner rows that are probably the same company, by equal or nearly equal names."""
+    return partners.similar_names(_ledger(spark, base).raw_accounts)
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -554,6 +618,14 @@ def ledger_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     return runs.merge_ledger_batch(spark, _ledger(spark, base).raw_tx, work)
 
 
+def ledger_as_known_at(spark: SparkSession, base: str) -> DataFrame:
+    """Every state a ledger line has had and when it held, written as a table.
+
+    ``arrecon.operators.upsert.known_at`` shows the ledger as that table knew it at any moment.
+    """
+    return kept(line_history(_ledger(spark, base).raw_tx), "ledger_as_known_at")
+
+
 def receivables_report_run(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled report run: typed tables, fact table, debtor list and city report, all written."""
     return runs.receivables_report_run(spark, base, run_dir(spark, "receivables_report_run", base), REPORT)
