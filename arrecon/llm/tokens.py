@@ -23,7 +23,7 @@ class WordEncoder:
 
     Such a tokenizer never merges across the start of a word that follows a space, so the ids of
     a text are those of its words, one after another.  Texts where a space stands among other white
-    space are given to the tokenizer whole.
+    space, or that hold one of the tokenizer's special tokens, are given to the tokenizer whole.
 
     ``counts`` keeps what ``known`` says of each numbered word, else 0.
     """
@@ -31,7 +31,7 @@ class WordEncoder:
     def __init__(self, path: str, known: dict[str, int] | None = None):
         self.known = known or {}
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.leads = np.zeros(self.size, bool)  # ids that start with a space
@@ -57,7 +57,7 @@ class WordEncoder:
             self._forget()
         new = list(set(words).difference(self.numbers))
         if new:
-            odd = np.fromiter((not w or w[0].isspace() for w in new), bool, len(new))
+            odd = np.fromiter((not w or w[0].isspace() or any(t in w for t in self.special) for w in new), bool, len(new))
             plain = [w for w, o in zip(new, odd) if not o]
             ids = self.whole([" " + " ".join(plain)])[0] if plain else np.zeros(0, np.int32)
             starts = np.flatnonzero(self.leads[ids])
