@@ -20,6 +20,10 @@ from arrecon.llm import (
 )
 
 
+#: The setting that holds the secret key of pseudonyms.
+KEY_SETTING = "spark.arrecon.pseudonymKey"
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -59,8 +63,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "arrecon") -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    The secret key is ``key``, or else the session's setting :data:`KEY_SETTING`; there is no other.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"pass a key or set {KEY_SETTING}")
     return pseudonyms.pseudonymize(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

@@ -4,6 +4,13 @@ Every value found is first validated, then permuted within its format by a keyed
 its parts are split into two halves, and round by round each half is shifted by a keyed hash of the
 other.  That is a permutation, so different values stay different, and the same value gets the same
 pseudonym in every document, however it is spaced.  Everything is a Spark SQL expression.
+
+Recognised are e-mail names; IPv4 addresses; dates as 2021-05-12 or 12.05.2021; social security
+numbers as 123-45-6789; North American phone numbers with separators, or unbroken behind +1; and card
+numbers.  Other forms stay as they are, such as dates with slashes and foreign phone numbers.
+
+Whoever has the key can turn pseudonyms back into the values, so it belongs with the secrets of the
+cluster, not in code.
 """
 
 from __future__ import annotations
@@ -151,17 +158,22 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Documents with their personal values replaced in ``text``, and how many were (``replaced``).
 
     Card numbers must pass the Luhn check, addresses and dates must exist; dates outside
-    1900-01-01 to 2099-08-01 stay.  A null text stays null with nothing replaced.
+    1900-01-01 to 2099-08-01 stay.  A null text stays null with nothing replaced.  All other columns stay;
+    where one is named ``replaced`` already, the count is ``replaced_values``.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    values, new = (next(n for k in range(len(documents.columns) + 1) if (n := f"{name}_{k}") not in documents.columns) for name in ("found", "own"))
+    count = "replaced_values" if "replaced" in documents.columns else "replaced"
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    rows = documents.withColumn("found", F.when(F.col("text").rlike("[0-9@]"), found))
-    rows = rows.withColumn("own", F.transform("found", lambda v: pseudonym(v, key)))
+    rows = documents.withColumn(values, F.when(F.col("text").rlike("[0-9@]"), found))
+    rows = rows.withColumn(new, F.transform(values, lambda v: pseudonym(v, key)))
     between = F.split("text", ANY, -1)
-    text = F.array_join(F.zip_with(between, F.col("own"), lambda t, v: F.concat(t, F.coalesce(v, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("found", "own", lambda a, b: a != b), lambda x: x))
+    text = F.array_join(F.zip_with(between, F.col(new), lambda t, v: F.concat(t, F.coalesce(v, F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(values, new, lambda a, b: a != b), lambda x: x))
     return rows.withColumns(
         {
-            "text": F.when(F.size("found") > 0, text).otherwise(F.col("text")),
-            "replaced": F.when(F.size("found") > 0, changed).otherwise(0),
+            "text": F.when(F.size(values) > 0, text).otherwise(F.col("text")),
+            count: F.when(F.size(values) > 0, changed).otherwise(0),
         }
-    ).drop("found", "own")
+    ).drop(values, new)
