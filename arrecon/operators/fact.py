@@ -18,13 +18,9 @@ from arrecon.functions.rules import (
     paid_flag,
     payment_method_label,
 )
-from arrecon.operators.matching import (
-    imbalanced_settlements,
-    invoice_terms,
-    matched_totals,
-    settlement_residuals,
-)
-from arrecon.operators.rollup import invoice_rollup, union_items, union_lines
+from arrecon.operators.lines import report_items, report_lines
+from arrecon.operators.matching import invoice_terms
+from arrecon.operators.rollup import invoice_rollup
 from arrecon.params import ReportParams
 
 FACT_COLUMNS = (
@@ -102,17 +98,9 @@ def receivables_items(
 ) -> DataFrame:
     """Invoice items and settlement remainders, before the fact measures.
 
-    The matched totals feed both settlement branches; Spark plans them once
-    per branch and reuses identical exchanges.
+    The ledger is scanned twice: for what settles each id, and for the lines.
     """
-    totals = matched_totals(tx)
-    lines = union_lines(
-        imbalanced_settlements(tx, accounts, ledger_accounts, params, totals),
-        invoice_terms(tx, accounts, params),
-    )
-    rollup = invoice_rollup(lines)
-    residuals = settlement_residuals(tx, accounts, params, totals)
-    return union_items(rollup, residuals, params.align_parties)
+    return report_items(report_lines(tx, accounts, ledger_accounts, params), params.align_parties)
 
 
 def receivables_fact(

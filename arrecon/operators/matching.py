@@ -145,7 +145,7 @@ def with_settlement_date(
     ).drop("_sd_id")
 
 
-def _branch_filter(df: DataFrame, params: ReportParams) -> DataFrame:
+def branch_filter(df: DataFrame, params: ReportParams) -> DataFrame:
     """Transaction-type filter and, with a cutoff, the processing window."""
     df = df.where(has_transaction_type(params.transaction_types))
     if params.cutoff is not None:
@@ -168,7 +168,7 @@ def imbalanced_settlements(
     settlements without any matched term are kept.
     """
     totals = matched_totals(tx) if totals is None else totals
-    settlements = _branch_filter(live_settlements(tx), params)
+    settlements = branch_filter(live_settlements(tx), params)
     settlements = on_control_account(settlements, ledger_accounts)
     joined = settlements.join(_keyed_totals(totals), F.col("id") == F.col("settlement_id"), "left")
     zero = F.lit(0)
@@ -220,7 +220,7 @@ def eligible_terms(tx: DataFrame, accounts: DataFrame, params: ReportParams = Re
     transaction-type filter and, with a cutoff, the processing window apply.
     """
     terms = posted_terms(tx).where(~is_matched_payment())
-    terms = _branch_filter(terms, params)
+    terms = branch_filter(terms, params)
     return join_customer(terms, accounts)
 
 
@@ -281,7 +281,7 @@ def settlement_residuals(
     non-zero.  ``residual`` is the plain sum of amount - M.
     """
     totals = matched_totals(tx) if totals is None else totals
-    settlements = _branch_filter(live_settlements(tx).where(non_blank("entry_number")), params)
+    settlements = branch_filter(live_settlements(tx).where(non_blank("entry_number")), params)
     settlements = settlements.join(_keyed_totals(totals), F.col("id") == F.col("settlement_id"), "inner")
     joined = join_customer(settlements, accounts)
     zero = F.lit(0)

@@ -83,8 +83,19 @@ def with_running_total(items: DataFrame, date: str, total: str) -> DataFrame:
     )
 
 
-# Parts that a debtor's money is cut into, so that no task holds all items of a large debtor.
-ALLOCATION_PARTS = 1024
+# Parts that a debtor's items are cut into, so that no task holds all items of a large debtor.
+ALLOCATION_PARTS = 256
+
+
+def in_parts(ends: DataFrame) -> DataFrame:
+    """Add ``part``: where among its debtor's items an ``end`` stands, each part with about as many of them.
+
+    Parts are cut at quantiles, so one very large amount does not push all others into one part.
+    """
+    shares = [k / ALLOCATION_PARTS for k in range(1, ALLOCATION_PARTS)]
+    cuts = ends.groupBy("debtor_number").agg(F.percentile_approx("end", shares, 10 * ALLOCATION_PARTS).alias("cuts"))
+    part = F.size(F.filter("cuts", lambda cut: cut < F.col("end")))
+    return ends.join(cuts, "debtor_number").withColumn("part", part).drop("cuts")
 
 
 def receipt_allocation(lines: DataFrame) -> DataFrame:
@@ -109,9 +120,7 @@ def receipt_allocation(lines: DataFrame) -> DataFrame:
         terms.select("debtor_number", "end", F.struct("end", "id", "invoice_number").alias("term")),
         allowMissingColumns=True,
     )
-    sizes = ends.groupBy("debtor_number").agg(F.max("end").cast("double").alias("size"))
-    share = F.col("end").cast("double") / F.col("size")
-    ends = ends.join(sizes, "debtor_number").withColumn("part", F.floor(share * ALLOCATION_PARTS)).drop("size")
+    ends = in_parts(ends)
 
     by_part = Window.partitionBy("debtor_number")
     later = by_part.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)

@@ -133,10 +133,3 @@ def residual_items(
         F.lit(None).cast("double").alias("exchange_rate"),
         *carry,
     )
-
-
-def union_items(rollup: DataFrame, residuals: DataFrame, align_parties: bool = False) -> DataFrame:
-    """Invoice items and settlement remainders as one bag, tagged by kind."""
-    return rollup.withColumn("item_kind", F.lit("invoice")).unionByName(
-        residual_items(residuals, align_parties).withColumn("item_kind", F.lit("residual"))
-    )

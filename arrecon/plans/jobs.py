@@ -24,6 +24,7 @@ from arrecon.functions.rules import (
     truncate_text,
 )
 from arrecon.operators import balances, matching, open_items, partners, payments, quality, receipts, rollup
+from arrecon.operators.lines import RESIDUAL, report_lines
 from arrecon.operators.upsert import line_history
 from arrecon.operators.fact import receivables_fact as build_fact, receivables_items
 from arrecon.params import REPORT_AS_OF, REPORT_CUTOFF, ReportParams, at_cutoff
@@ -33,6 +34,7 @@ from arrecon.streaming.versioned import STORE_LAYOUT
 from arrecon.streaming import ledger_streams as streams
 from arrecon.sources import scan
 from arrecon.sources.scan import Ledger, table_path
+from arrecon.sources.schemas import MONEY
 
 REPORT = ReportParams()
 AT_CUTOFF = at_cutoff(REPORT_CUTOFF)
@@ -239,29 +241,22 @@ def partly_allocated_receipts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _invoice_lines(spark: SparkSession, base: str) -> DataFrame:
+    ledger = _ledger(spark, base)
+    return report_lines(ledger.tx, ledger.accounts, ledger.ledger_accounts, REPORT).where(F.col("source") != RESIDUAL)
+
+
 def union_lines(spark: SparkSession, base: str) -> DataFrame:
     """Imbalanced settlements and invoice terms as one set of report lines."""
-    ledger = _ledger(spark, base)
-    totals = matching.matched_totals(ledger.tx)
-    lines = rollup.union_lines(
-        matching.imbalanced_settlements(ledger.tx, ledger.accounts, ledger.ledger_accounts, REPORT, totals),
-        matching.invoice_terms(ledger.tx, ledger.accounts, REPORT),
-    )
-    return lines.select(
-        "source", "id", "invoice_number", "entry_number", "debtor_number", "invoice_date", "active_date",
-        "invoice_amount", "receipt_paid",
+    amounts = [F.col(c).cast(MONEY).alias(c) for c in ("invoice_amount", "receipt_paid")]
+    return _invoice_lines(spark, base).select(
+        "source", "id", "invoice_number", "entry_number", "debtor_number", "invoice_date", "active_date", *amounts
     )
 
 
 def invoice_rollup(spark: SparkSession, base: str) -> DataFrame:
     """One item per invoice, entry, party, name, relation and currency."""
-    ledger = _ledger(spark, base)
-    totals = matching.matched_totals(ledger.tx)
-    lines = rollup.union_lines(
-        matching.imbalanced_settlements(ledger.tx, ledger.accounts, ledger.ledger_accounts, REPORT, totals),
-        matching.invoice_terms(ledger.tx, ledger.accounts, REPORT),
-    )
-    return rollup.invoice_rollup(lines)
+    return rollup.invoice_rollup(_invoice_lines(spark, base))
 
 
 def union_items(spark: SparkSession, base: str) -> DataFrame:

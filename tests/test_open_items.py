@@ -178,3 +178,13 @@ def test_letter_case_matters_only_where_spellings_differ(spark, rows, scratch):
     for number, row in found.items():
         want = (totals[number]["invoices"], totals[number]["saldo"]) if number in totals else (0, 0)
         assert (row["invoices_any_case"], row["saldo_any_case"]) == want
+
+
+def test_one_large_amount_leaves_others_spread(spark):
+    from pyspark.sql import functions as F
+
+    from arrecon.operators.open_items import in_parts
+
+    ends = spark.range(20_000).select(F.lit("1").alias("debtor_number"), (F.col("id") + F.when(F.col("id") > 19_990, 1e12).otherwise(0)).cast("decimal(38,4)").alias("end"))
+    parts = in_parts(ends).groupBy("part").count().collect()
+    assert len(parts) > 200 and max(r["count"] for r in parts) < 400
