@@ -57,7 +57,10 @@ class WordEncoder:
             self._forget()
         new = list(set(words).difference(self.numbers))
         if new:
-            odd = np.fromiter((not w or w[0].isspace() or any(t in w for t in self.special) for w in new), bool, len(new))
+            odd = np.fromiter((not w or w[0].isspace() for w in new), bool, len(new))
+            for special in self.special:
+                if special in " ".join(new):
+                    odd |= [special in w for w in new]
             plain = [w for w, o in zip(new, odd) if not o]
             ids = self.whole([" " + " ".join(plain)])[0] if plain else np.zeros(0, np.int32)
             starts = np.flatnonzero(self.leads[ids])
