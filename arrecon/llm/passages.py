@@ -86,9 +86,10 @@ class Words:
 
 class Runs(Words):
     """The runs of words of a text by which it is compared: ``first`` and ``last`` (exclusive) word,
-    and ``hash``, which depends on the words alone.  ``chunks`` are the hashes of those that are chosen."""
+    and ``hash``, which depends on the words alone.  With ``only_chunks`` there are just
+    ``chunks``, the hashes of those that are chosen."""
 
-    def __init__(self, text: str | None, least_words: int):
+    def __init__(self, text: str | None, least_words: int, only_chunks: bool = False):
         super().__init__(text)
         signs, stops, count = self.signs, self.stops, len(self.words)
         ends = (signs[stops[:-1] - 1] == ord(".")) & (signs[stops[:-1]] == 32)
@@ -107,7 +108,9 @@ class Runs(Words):
         fits, reaches = after < len(pieces), before >= 0
         long = np.flatnonzero(np.diff(pieces) >= SURE)
         windows = self._windows(pieces, np.where(fits, pieces[np.minimum(after, len(pieces) - 1)], count + WINDOW))
-        self.chunks = np.append(self._chosen(pieces[fits], pieces[after[fits]]), self._hash(windows, windows + WINDOW)).view(np.int64)
+        if only_chunks:
+            self.chunks = np.append(self._chosen(pieces[fits], pieces[after[fits]]), self._hash(windows, windows + WINDOW)).view(np.int64)
+            return
         first = np.concatenate([pieces[fits], pieces[before[reaches]], pieces[long], windows])
         last = np.concatenate([pieces[after[fits]], pieces[reaches], pieces[long + 1], windows + WINDOW])
         both = np.sort(first * (count + 1) + last)
@@ -137,8 +140,11 @@ class Runs(Words):
         short = last - first <= SURE - SPREAD
         value = np.full(len(self.words) + SPREAD, ~np.uint64(0))
         value[first[short]] = hashes[short]
+        begins = np.zeros(len(value), bool)
+        begins[first[short]] = True
+        least = _least_of(value, SPREAD)
         chosen = ~short
-        chosen[np.searchsorted(first, np.intersect1d(_least_of(value, SPREAD), first[short]))] = True
+        chosen[np.searchsorted(first, least[begins[least]])] = True
         return hashes[chosen]
 
 def _chunks(least_words: int):
@@ -146,7 +152,7 @@ def _chunks(least_words: int):
 
     def chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [np.unique(Runs(text.as_py(), least_words).chunks, return_counts=True) for text in batch["text"]]
+            found = [np.unique(Runs(text.as_py(), least_words, True).chunks, return_counts=True) for text in batch["text"]]
             sizes = np.fromiter((len(hashes) for hashes, _ in found), np.int64, len(found))
             columns = [np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found)] or [np.zeros(0, np.int64)] * 2
             columns = [np.repeat(batch["mark"].to_numpy(), sizes), columns[0], columns[1] > 1]
