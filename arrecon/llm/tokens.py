@@ -25,15 +25,17 @@ class WordEncoder:
     a text are those of its words, one after another.  Texts where a space stands among other white
     space, or that hold one of the tokenizer's special tokens, are given to the tokenizer whole.
 
-    ``counts`` keeps what ``known`` says of each numbered word, else 0.
+    ``counts`` keeps what ``known`` says of each numbered word, else 0.  ``kind`` is the smallest
+    type of number that holds an id.
     """
 
-    def __init__(self, path: str, known: dict[str, int] | None = None):
-        self.known = known or {}
+    def __init__(self, path: str, known: dict[str, int] | None = None, most: int = MOST_WORDS):
+        self.known, self.most = known or {}, most
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
+        self.kind = "<u2" if self.size <= 1 << 16 else "<u4"
         self.leads = np.zeros(self.size, bool)  # ids that start with a space
         self.leads[[i for word, i in vocabulary.items() if word.startswith("Ġ")]] = True
         self._forget()
@@ -53,7 +55,7 @@ class WordEncoder:
 
     def number(self, words: list[str]) -> np.ndarray:
         """A number for each word, valid until the next call; its ids are those of a space and the word."""
-        if len(self.numbers) > MOST_WORDS:
+        if len(self.numbers) > self.most:
             self._forget()
         new = list(set(words).difference(self.numbers))
         if new:
