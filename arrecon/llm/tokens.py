@@ -18,6 +18,13 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_range(tokenizer: Tokenizer | str) -> tuple[int, str]:
+    """How many ids a tokenizer has, and the smallest type of number that holds one."""
+    tokenizer = Tokenizer.from_file(tokenizer) if isinstance(tokenizer, str) else tokenizer
+    size = max(tokenizer.get_vocab().values()) + 1
+    return size, "<u2" if size <= 1 << 16 else "<u4"
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer by way of a table of space-led words.
 
@@ -25,8 +32,7 @@ class WordEncoder:
     a text are those of its words, one after another.  Texts where a space stands among other white
     space, or that hold one of the tokenizer's special tokens, are given to the tokenizer whole.
 
-    ``counts`` keeps what ``known`` says of each numbered word, else 0.  ``kind`` is the smallest
-    type of number that holds an id.
+    ``counts`` keeps what ``known`` says of each numbered word, else 0.
     """
 
     def __init__(self, path: str, known: dict[str, int] | None = None, most: int = MOST_WORDS):
@@ -35,7 +41,6 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
-        self.kind = "<u2" if self.size <= 1 << 16 else "<u4"
         self.leads = np.zeros(self.size, bool)  # ids that start with a space
         self.leads[[i for word, i in vocabulary.items() if word.startswith("Ġ")]] = True
         self._forget()
