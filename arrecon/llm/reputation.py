@@ -34,6 +34,9 @@ RULES = (
     Rule("com", "/de/", "block"),
 )
 
+#: Suffixes of several labels whose domains belong to separate owners.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "com.br", "co.in", "co.jp", "co.nz", "co.za")
+
 
 def with_address(pages: DataFrame) -> DataFrame:
     """Add host and path; both are empty for a url that is null or has no ``://``."""
@@ -86,19 +89,25 @@ def _shrunk(groups: DataFrame, parents: DataFrame | None, by: str, above: str, r
     )
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Per host: the posterior of its share of good pages.
 
     ``pages`` has host and verdict; a null verdict is an unlabelled page.  Hosts without labelled
-    pages take what their domain, suffix or all pages suggest.
+    pages take what their domain, suffix or all pages suggest.  A suffix is the last label of a host,
+    or the longest of ``suffixes`` that it ends with; its domain has one label more.
     """
-    labels = F.split(F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r"\.?(:\d*)?$", ""), r"\.")
+    name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r"\.?(:\d*)?$", "")
+    labels, length = F.split(name, r"\."), F.lit(1)
+    for suffix in sorted(suffixes, key=len):  # the longest is asked first
+        length = F.when((name == suffix) | name.endswith("." + suffix), suffix.count(".") + 1).otherwise(length)
+
+    def last(count: Column) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - count + 1, F.lit(1)), count), ".")
+
     hosts = pages.groupBy("host").agg(
         F.count("verdict").alias("pages"), F.count(F.when(F.col("verdict") == "allow", 1)).alias("good")
     )
-    hosts = hosts.withColumn("suffix", F.element_at(labels, -1)).withColumn(
-        "domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")
-    )
+    hosts = hosts.withColumns({"suffix": last(length), "domain": last(length + 1)})
     hosts = kept(hosts, "reputation-hosts")
     sums = [F.sum("pages").alias("pages"), F.sum("good").alias("good")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
@@ -117,7 +126,11 @@ def upper_bound(a: Column, b: Column, deviations: float) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = RULES, least_good: float = 0.5, deviations: float = 1.64
+    pages: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    least_good: float = 0.5,
+    deviations: float = 1.64,
+    suffixes: Sequence[str] = SUFFIXES,
 ) -> DataFrame:
     """Per page: host, path, the rule that decides it, and whether it is allowed or blocked.
 
@@ -126,7 +139,7 @@ def judge_urls(
     as an unknown host.
     """
     ruled = with_rule(with_address(pages.select("page_id", "url")), rules).drop("url")
-    hosts = host_reputation(ruled)
+    hosts = host_reputation(ruled, suffixes)
     hosts = hosts.select(F.col("host").alias("known"), upper_bound(F.col("a"), F.col("b"), deviations).alias("reputation"))
     hosts = kept(hosts, "reputation")
     own = F.when(F.col("reputation") < least_good, "block").otherwise("allow")

@@ -82,3 +82,10 @@ def test_urls(spark):
         assert list(found[i][1:5]) == want
     assert (found[500].verdict, found[501].verdict) == ("block", "allow")
     assert reputation.judge_urls(pages.where("false")).count() == 0
+
+
+def test_sites_below_a_shared_suffix_have_their_own_reputation(spark):
+    rows = [("www.good.co.uk", "allow")] * 20 + [("www.bad.co.uk", "block")] * 20 + [("new.good.co.uk", None), ("new.bad.co.uk", None), ("co.uk", None), ("", None)]
+    found = {r.host: r for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, verdict string")).collect()}
+    assert (found["new.good.co.uk"].domain, found["new.good.co.uk"].suffix) == ("good.co.uk", "co.uk")
+    assert found["new.good.co.uk"].mean > 0.8 and found["new.bad.co.uk"].mean < 0.2 and len(found) == 6
