@@ -94,6 +94,25 @@ def test_combinations_equal_trying_all():
         assert receipts.Combinations(amounts).first(total) == first_combination(amounts.tolist(), total)
 
 
+def test_equal_amounts_leave_the_first_combination(spark):
+    """Made-up terms of one debtor, most with an amount that others have too."""
+    columns = "id long, type string, status string, match_id long, transaction_type string, entry_number string, debtor_number string, invoice_date timestamp_ntz, amount_dc decimal(19,4)"
+    chance = np.random.default_rng(7)
+    amounts, days = chance.integers(1, 9, 300).tolist(), chance.integers(1, 28, 300).tolist()
+    open_ = [(i, None if i % 7 == 0 else dt.datetime(2021, 1, d), a) for i, (a, d) in enumerate(zip(amounts, days))]
+    lines = [(i, "W", "C", None, "K", "e", "d", day, Decimal(a)) for i, day, a in open_]
+    lines += [(1000 + k, "S", "C", None, "K", "", "d", None, Decimal(k % 30)) for k in range(60)]
+    kept = receipts._earliest_of_each_amount(spark.createDataFrame(lines[:300], columns).withColumnRenamed("amount_dc", "amount"))
+    assert kept.count() == 3 * len(set(amounts))
+    open_.sort(key=lambda t: (t[1] or LAST, t[0]))
+    wanted = []
+    for k in range(60):
+        found = first_combination([a for _, _, a in open_], k % 30) if k % 30 else None
+        if found:
+            wanted.append((1000 + k, "d", Decimal(k % 30), *[open_[i][0] for i in found], *[None] * (3 - len(found))))
+    same(receipts.combined_matches(spark.createDataFrame(lines, columns)), wanted)
+
+
 @pytest.mark.parametrize("work", [receipts.COMBINATIONS_A_TASK, 50])
 def test_combined_receipt_matches(spark, rows, monkeypatch, work):
     """Also where the receipts of large debtors are dealt to many tasks."""
