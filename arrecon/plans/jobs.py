@@ -67,12 +67,12 @@ def scan_ledger_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def posted_terms(spark: SparkSession, base: str) -> DataFrame:
     """Terms that count as posted."""
-    return matching.posted_terms(_ledger(spark, base).tx).select("id", "status", "entry_number", "match_id", "amount_dc")
+    return matching.posted_terms(_ledger(spark, base).tx_of_type("W")).select("id", "status", "entry_number", "match_id", "amount_dc")
 
 
 def live_settlements(spark: SparkSession, base: str) -> DataFrame:
     """Settlements that are not void."""
-    return matching.live_settlements(_ledger(spark, base).tx).select("id", "status", "debtor_number", "amount_dc")
+    return matching.live_settlements(_ledger(spark, base).tx_of_type("S")).select("id", "status", "debtor_number", "amount_dc")
 
 
 def processing_window(spark: SparkSession, base: str) -> DataFrame:
@@ -88,14 +88,14 @@ def processing_window(spark: SparkSession, base: str) -> DataFrame:
 
 def matched_payment_exclusion(spark: SparkSession, base: str) -> DataFrame:
     """Posted terms left after dropping matched Y and Z payments."""
-    tx = _ledger(spark, base).tx
+    tx = _ledger(spark, base).tx_of_type("W")
     return matching.posted_terms(tx).where(~is_matched_payment()).select("id", "transaction_type", "match_id")
 
 
 def customer_terms_join(spark: SparkSession, base: str) -> DataFrame:
     """Posted terms paired with each eligible customer of their debtor number."""
     ledger = _ledger(spark, base)
-    return matching.join_customer(matching.posted_terms(ledger.tx), ledger.accounts).select(
+    return matching.join_customer(matching.posted_terms(ledger.tx_of_type("W")), ledger.accounts).select(
         "id", "debtor_number", "account_id", "offset_name", "relation", "credit_line"
     )
 
@@ -111,7 +111,7 @@ def control_accounts(spark: SparkSession, base: str) -> DataFrame:
 def control_account_settlements(spark: SparkSession, base: str) -> DataFrame:
     """Live settlements booked against a control account."""
     ledger = _ledger(spark, base)
-    return matching.on_control_account(matching.live_settlements(ledger.tx), ledger.ledger_accounts).select(
+    return matching.on_control_account(matching.live_settlements(ledger.tx_of_type("S")), ledger.ledger_accounts).select(
         "id", "offset_ledger_account", "debtor_number", "amount_dc"
     )
 
@@ -162,7 +162,7 @@ def processing_days(spark: SparkSession, base: str) -> DataFrame:
 
 def matched_totals(spark: SparkSession, base: str) -> DataFrame:
     """Rounded total of the posted terms matched to each settlement id."""
-    return matching.matched_totals(_ledger(spark, base).tx)
+    return matching.matched_totals(_ledger(spark, base).tx_of_type("W"))
 
 
 def imbalanced_settlements(spark: SparkSession, base: str) -> DataFrame:
@@ -175,7 +175,7 @@ def imbalanced_settlements(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_amounts(spark: SparkSession, base: str) -> DataFrame:
     """Every posted term's amount routed to its report column, all transaction types."""
-    tx = _ledger(spark, base).tx
+    tx = _ledger(spark, base).tx_of_type("W")
     routed = classified_amounts()
     return matching.posted_terms(tx).select(
         "id",
@@ -205,9 +205,9 @@ def invoice_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def settlement_value_date(spark: SparkSession, base: str) -> DataFrame:
     """Every term with the value date its match points at, or the report date."""
-    tx = _ledger(spark, base).tx
-    terms = tx.where(F.col("type") == "W").select("id", "match_id")
-    return matching.with_settlement_date(terms, tx, REPORT).select("id", "match_id", "active_date", "found")
+    ledger = _ledger(spark, base)
+    terms = ledger.tx_of_type("W").select("id", "match_id")
+    return matching.with_settlement_date(terms, ledger.tx, REPORT).select("id", "match_id", "active_date", "found")
 
 
 def settlement_residuals(spark: SparkSession, base: str) -> DataFrame:

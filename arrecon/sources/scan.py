@@ -150,6 +150,17 @@ class Ledger:
     def tx(self) -> DataFrame:
         return trimmed(self.raw_tx, self.ignore_case)
 
+    def tx_of_type(self, code: str) -> DataFrame:
+        """The rows of ``tx`` with this type.
+
+        The stored type is compared first, which the Parquet reader does itself; removing its trailing
+        spaces is beyond the reader.
+        """
+        stored = F.col("type").startswith(code)
+        if self.ignore_case:
+            stored |= F.col("type").startswith(code.lower())
+        return trimmed(self.raw_tx.where(stored), self.ignore_case).where(F.col("type") == code)
+
     @cached_property
     def current_tx(self) -> DataFrame:
         """The latest row of each id as it is stored, then trimmed."""
