@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -89,3 +91,40 @@ def test_sites_below_a_shared_suffix_have_their_own_reputation(spark):
     found = {r.host: r for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, verdict string")).collect()}
     assert (found["new.good.co.uk"].domain, found["new.good.co.uk"].suffix) == ("good.co.uk", "co.uk")
     assert found["new.good.co.uk"].mean > 0.8 and found["new.bad.co.uk"].mean < 0.2 and len(found) == 6
+
+
+def plain_reputation(outcomes):
+    """Posterior mean of each host, level by level, for hosts such as a.b1.com."""
+
+    def shrink(groups, prior):
+        chance = {g: prior(g) * (1 - prior(g)) for g in groups}
+        seen = {g: (sum(v), len(v)) for g, v in groups.items() if v}
+        spread = sum(n * (good / n - prior(g)) ** 2 for g, (good, n) in seen.items())
+        alike = (spread - sum(chance[g] for g in seen)) / sum(chance[g] * (n - 1) for g, (_, n) in seen.items())
+        weight = 1 / min(max(alike, 0.001), 0.9) - 1
+        return {g: (prior(g) * weight + sum(v)) / (weight + len(v)) for g, v in groups.items()}
+
+    def level(labels):
+        groups = defaultdict(list)
+        for host, good in outcomes:
+            groups[".".join(host.split(".")[-labels:])] += [] if good is None else [good]
+        return groups
+
+    known = [good for _, good in outcomes if good is not None]
+    root = (sum(known) + 1) / (len(known) + 2)
+    suffixes = shrink(level(1), lambda g: root)
+    domains = shrink(level(2), lambda g: suffixes[g.split(".")[-1]])
+    return shrink(level(3), lambda g: domains[g.split(".", 1)[1]])
+
+
+def test_reputation_equals_a_plain_calculation(spark):
+    chance = np.random.default_rng(3)
+    outcomes = []
+    for suffix, domain in ((s, f"b{d}") for s in ("com", "org", "net") for d in range(6)):
+        share = chance.random()
+        for host in "acd":
+            seen = chance.integers(0, 12)
+            outcomes += [(f"{host}.{domain}.{suffix}", None)] + [(f"{host}.{domain}.{suffix}", bool(chance.random() < share)) for _ in range(seen)]
+    rows = [(h, None if good is None else "allow" if good else "block") for h, good in outcomes]
+    found = {r.host: r.mean for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, verdict string")).collect()}
+    assert found == pytest.approx(plain_reputation(outcomes))
