@@ -91,6 +91,17 @@ def test_dso_by_debtor(ledger):
     assert got["5"]["dso_days"] is None
 
 
+def test_ageing_buckets_at_their_bounds(spark, ledger):
+    """One invoice for each number of days past due; its amount tells where it went."""
+    late = [None, -5, 0, 1, 30, 31, 60, 61, 90, 91, 400]
+    due = [None if d is None else {"due_date": day(5, 12) - dt.timedelta(d)} for d in late]
+    lines = [(k, "W", "1", f"A{k}", day(4, 1), 2**k, None, d or {"due_date": None}) for k, d in enumerate(due)]
+    tx = spark.createDataFrame([_transaction(line) for line in lines], TRANSACTIONS_SCHEMA)
+    groups = balances.term_groups(tx, ledger.accounts, ReportParams())
+    (row,) = balances.ageing_buckets(groups, day(5, 12)).collect()
+    assert tuple(row) == ("1", 1 + 2 + 4, 8 + 16, 32 + 64, 128 + 256, 512 + 1024, 2047)
+
+
 def test_each_line_counts_once(spark, scratch, ledger):
     """A line sent twice, one corrected later, an invoice after the report day and a customer on
     two partner rows change nothing but what they say."""

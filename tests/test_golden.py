@@ -139,6 +139,16 @@ def test_fact_rows(golden):
     assert sorted(got, key=_none_first) == sorted(want, key=_none_first)
 
 
+def test_fact_rows_at_cutoff(golden):
+    """A line processed after the cutoff is gone, and open invoices have aged to the cutoff only."""
+    rows = _fact(golden, at_cutoff()).collect()
+    assert len(rows) == 9 and "I6" not in {r["invoice_number"] for r in rows}
+    days = {r["invoice_number"]: r["active_days"] for r in rows if r["invoice_amount"] is not None}
+    assert days == {"I1": 10, "I2": 3, "I3": 20, "I4": None, "I5": 10, "I11": 34}
+    open_ = {r["invoice_number"]: r["saldo"] for r in rows if r["invoice_amount"] is not None and r["saldo"]}
+    assert open_ == {"I2": 50, "I11": 60}
+
+
 def test_matched_totals(golden):
     got = {r["match_id"]: r["matched_amount"] for r in matched_totals(golden.tx).collect()}
     assert got == {2: 100, 5: 60, 7: 30, 9: -20, 17: 40}
