@@ -91,7 +91,7 @@ def _cut(room: int, path: str | None):
         encoder = WordEncoder(path or tokenizer_file())
         for batch in rows:
             doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for part in batches(texts):
+            for part in batches(texts, 2_000_000):
                 out = []
                 for doc_id, ids in zip(doc_ids[part], encoder.encode([t or "" for t in texts[part]])):
                     ids = np.append(ids, 0).astype("<u4")

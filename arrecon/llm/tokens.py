@@ -7,10 +7,14 @@ import os
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts afresh, which bounds its memory.
 MOST_WORDS = 700_000
+#: New words given to the tokenizer as one text.
+TOGETHER = 64
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -58,18 +62,24 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(x.ids, np.int32) for x in found]
 
-    def number(self, words: list[str]) -> np.ndarray:
-        """A number for each word, valid until the next call; its ids are those of a space and the word."""
+    def number(self, words: Sequence[str] | pa.Array) -> np.ndarray:
+        """A number for each word, valid until the next call; its ids are those of a space and the word.
+
+        Arrow tells the different words apart, so each is looked up once a call.
+        """
         if len(self.numbers) > self.most:
             self._forget()
-        new = list(set(words).difference(self.numbers))
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.numbers]
         if new:
             odd = np.fromiter((not w or w[0].isspace() for w in new), bool, len(new))
             for special in self.special:
                 if special in " ".join(new):
                     odd |= [special in w for w in new]
             plain = [w for w, o in zip(new, odd) if not o]
-            ids = self.whole([" " + " ".join(plain)])[0] if plain else np.zeros(0, np.int32)
+            rows = [" " + " ".join(plain[i : i + TOGETHER]) for i in range(0, len(plain), TOGETHER)]
+            ids = np.concatenate([np.zeros(0, np.int32), *self.whole(rows)])
             starts = np.flatnonzero(self.leads[ids])
             if len(starts) != len(plain):
                 each = self.whole([" " + w for w in plain])
@@ -86,7 +96,7 @@ class WordEncoder:
             self.odd = np.concatenate([self.odd, odd])
             counts = map(self.known.get, new, itertools.repeat(0)) if self.known else itertools.repeat(0)
             self.counts = np.concatenate([self.counts, np.fromiter(counts, np.int64, len(new))])
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
 
     def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of numbered words one after another, and how many each has."""
@@ -97,10 +107,13 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        parts = [text.split(" ") for text in texts]
-        heads = self.whole([p[0] for p in parts])
-        counts = np.array([len(p) - 1 for p in parts], np.int64)
-        numbers = self.number(list(itertools.chain.from_iterable(p[1:] for p in parts)))
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds = parts.offsets.to_numpy()
+        follows = np.ones(len(parts.values), bool)  # words that a space leads
+        follows[bounds[:-1]] = False
+        heads = self.whole(parts.values.take(pa.array(bounds[:-1])).to_pylist())
+        counts = np.diff(bounds) - 1
+        numbers = self.number(parts.values.filter(pa.array(follows)))
         ids, lengths = self.spell(numbers)
         ends = np.cumsum(counts)
         reached = np.concatenate([[0], np.cumsum(lengths)])
