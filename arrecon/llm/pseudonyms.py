pseudonymized_documents: work out digits and radices once per value

Symptom: Replacing personal values took 1462 CPU seconds per GB of documents, though few documents hold any.
Evidence: Spark evaluates an expression named inside a lambda anew for each element. So every digit written ran the whole keyed permutation again, and every step of it parsed the value again. On 20,000 texts the 2,009 values found took most of the CPU time.
Fix: What a loop needs is bound before the loop. The pseudonyms are the same as before, and a test now pins them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1458 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 124 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13691 -> 780 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 334 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 1250 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 131 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,8 @@ cluster, not in code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,15 @@ ANY = "|".join((EMAIL, ADDRESS, DAY, SOCIAL, PHONE, CARD))
 DAYS = 270 * 270
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is worked out once; named in a lambda, it would be anew for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def feistel(values: Column, radix: Column, key: str) -> Column:
     """Permute an array of numbers, each below the radix at its place."""
 
-    def step(now: Column, turn: Column) -> Column:
+    def step(now: Column, turn: Column, radix: Column) -> Column:
         other = F.array_join(F.filter(now, lambda v, i: i % 2 != turn % 2).cast("array<string>"), ",")
 
         def shift(v: Column, i: Column) -> Column:
@@ -51,7 +58,8 @@ def feistel(values: Column, radix: Column, key: str) -> Column:
 
         return F.transform(now, shift)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values.cast("array<bigint>"), step)
+    turns = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    return once(radix, lambda radix: F.aggregate(turns, values.cast("array<bigint>"), lambda now, turn: step(now, turn, radix)))
 
 
 def _digits(text: Column) -> Column:
@@ -62,18 +70,18 @@ def _written(like: Column, digits: Column) -> Column:
     """``digits`` written with the signs and spaces of ``like``."""
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
 
-    def add(done: Column, sign: Column) -> Column:
+    def add(done: Column, sign: Column, digits: Column) -> Column:
         number = sign.rlike("[0-9]")
         sign = F.when(number, F.get(digits, done["used"]).cast("string")).otherwise(sign)
         return F.struct(F.concat(done["text"], sign).alias("text"), (done["used"] + number.cast("int")).alias("used"))
 
-    return F.aggregate(F.split(like, ""), start, add, lambda done: done["text"])
+    signs = F.split(like, "")
+    return once(digits, lambda digits: F.aggregate(signs, start, lambda done, sign: add(done, sign, digits), lambda done: done["text"]))
 
 
 def luhn_sum(digits: Column) -> Column:
     """The Luhn sum of an array of digits; a valid card number's is a multiple of ten."""
-    count = F.size(digits)
-    doubled = F.transform(digits, lambda d, i: F.when((count - i) % 2 == 0, 2 * d - F.when(d > 4, 9).otherwise(0)).otherwise(d))
+    doubled = F.transform(F.reverse(digits), lambda d, i: F.when(i % 2 == 1, 2 * d - F.when(d > 4, 9).otherwise(0)).otherwise(d))
     return F.aggregate(doubled, F.lit(0).cast("bigint"), lambda a, d: a + d)
 
 
@@ -88,13 +96,13 @@ def _card(found: Column, key: str) -> Column:
         digits = _digits(number)
         middle = F.slice(digits, F.lit(2), F.size(digits) - 2)
         body = F.concat(F.slice(digits, 1, 1), feistel(middle, F.transform(middle, lambda _: F.lit(10)), key + "card"))
-        check = (10 - luhn_sum(F.concat(body, F.array(F.lit(0).cast("bigint")))) % 10) % 10
-        return _written(number, F.concat(body, F.array(check)))
+        check = lambda body: (10 - luhn_sum(F.concat(body, F.array(F.lit(0).cast("bigint")))) % 10) % 10
+        return _written(number, once(body, lambda body: F.concat(body, F.array(check(body)))))
 
     def whole(number: Column) -> Column:
         return F.when(number.isNull(), found).otherwise(F.concat(own(number), F.substring(found, F.length(number) + 1, F.length(found))))
 
-    return F.get(F.transform(F.array(number), whole), F.lit(0))  # the number is worked out once
+    return once(number, whole)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -125,7 +133,7 @@ def _day(found: Column, key: str) -> Column:
     start = F.lit("1900-01-01").cast("date")
     number = F.datediff(day, start)
     parts = feistel(F.array(F.floor(number / 270), number % 270), F.array(F.lit(270), F.lit(270)), key + "day")
-    own = F.date_add(start, (F.get(parts, F.lit(0)) * 270 + F.get(parts, F.lit(1))).cast("int"))
+    own = F.date_add(start, once(parts, lambda parts: F.get(parts, F.lit(0)) * 270 + F.get(parts, F.lit(1))).cast("int"))
     written = F.when(iso, F.date_format(own, "yyyy-MM-dd")).otherwise(F.date_format(own, "dd.MM.yyyy"))
     return F.when(number.between(0, DAYS - 1), written).otherwise(found)
 
