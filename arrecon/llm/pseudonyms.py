pseudonymized_documents: try number patterns only where a number can begin

Symptom: Half the remaining CPU time goes into searching texts for values, also where they have no digits.
Evidence: On 20,000 texts the combined pattern took 35 CPU seconds. At each character it tried all its alternatives with their look-behinds, though all but e-mail names begin with a digit, a plus or a bracket.
Fix: One look-ahead for these signs stands before those alternatives. Their order and what they match stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1458 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 124 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13691 -> 780 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 334 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 1250 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 131 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,7 +34,8 @@ PRINTED = (
 )
 #: Otherwise grouped ones, which end before a phone number or a printed card number begins.
 CARD = rf"{PRINTED}|(?<![0-9])[0-9](?:(?:[ -](?!{PHONE}|{PRINTED}))?[0-9]){{12,18}}(?![0-9])"
-ANY = "|".join((EMAIL, ADDRESS, DAY, SOCIAL, PHONE, CARD))
+#: All but e-mail names begin with a digit, a plus or a bracket, so other places are left at once.
+ANY = rf"{EMAIL}|(?=[0-9+(])(?:{'|'.join((ADDRESS, DAY, SOCIAL, PHONE, CARD))})"
 
 #: Days from 1900-01-01 on that dates are permuted among: two parts of 270.
 DAYS = 270 * 270
