@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,10 @@ def plain_name(name: str | None) -> str | None:
 def similar_names(accounts: DataFrame, percent: int = 80) -> DataFrame:
     """All pairs of partner rows whose names share at least ``percent`` per cent of their pieces.
 
-    The pieces of a name are its different strings of three characters.  Two similar names share one
-    of the rarest few pieces of either, so only those are joined, and frequent pieces pair nothing.
-    Equal names are compared once.
+    The pieces of a name are its different strings of three characters.  The rarest piece that two
+    similar names share is among the rarest few of either, so only those are joined, and frequent pieces
+    pair nothing.  The shorter name needs fewer of them, as the longer one has at least as many pieces.
+    Each name is also paired with itself, which joins the rows whose names are equal.
     """
 
     @F.arrow_udf("string")
@@ -33,19 +34,22 @@ def similar_names(accounts: DataFrame, percent: int = 80) -> DataFrame:
     )
     common = pieces.groupBy("piece").agg(F.count("*").alias("names"))
     names = pieces.join(common, "piece").groupBy("name").agg(F.sort_array(F.collect_list(F.struct("names", "piece")))["piece"].alias("pieces"))
-    size = F.size("pieces")
-    rare = F.slice("pieces", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    keys = names.select("name", "pieces", F.explode(rare).alias("piece"))
-    other = keys.toDF("other", "other_pieces", "piece")
-    shared = F.size(F.array_intersect("pieces", "other_pieces"))
-    either = size + F.size("other_pieces") - shared
-    close = 100 * F.least(size, F.size("other_pieces")) >= percent * F.greatest(size, F.size("other_pieces"))
-    pairs = keys.join(other, "piece").where((F.col("name") < F.col("other")) & close).where(100 * shared >= percent * either)
-    pairs = pairs.select("name", "other", (shared / either).alias("similarity")).distinct()
+    size, other_size = F.size("pieces"), F.size("other_pieces")
+
+    def by_rarest(least_shared: Column) -> DataFrame:
+        few = F.slice("pieces", F.lit(1), size - F.ceil(least_shared).cast("int") + 1)
+        return names.select("name", "pieces", F.explode(few).alias("piece"))
+
+    longer = by_rarest(size * percent / 100)
+    shorter = by_rarest(size * 2 * percent / (100 + percent)).toDF("other", "other_pieces", "piece")
+    in_order = (size > other_size) | ((size == other_size) & (F.col("name") <= F.col("other")))
+    shared = F.array_intersect("pieces", "other_pieces")  # the rarest first
+    similar = (100 + percent) * F.size(shared) >= percent * (size + other_size)
+    once = F.get(shared, F.lit(0)) == F.col("piece")
+    pairs = longer.join(shorter, "piece").where(in_order & (100 * other_size >= percent * size) & similar & once)
+    pairs = pairs.select("name", "other", (F.size(shared) / (size + other_size - F.size(shared))).alias("similarity"))
 
     mates = rows.toDF("its_id", "other")
-    unlike = rows.join(pairs, "name").join(mates, "other")
-    equal = rows.join(mates, F.col("name") == F.col("other")).where("account_id < its_id").withColumn("similarity", F.lit(1.0))
-    return unlike.select("account_id", "its_id", "similarity").union(equal.select("account_id", "its_id", "similarity")).select(
+    return rows.join(pairs, "name").join(mates, "other").where("name <> other OR account_id < its_id").select(
         F.least("account_id", "its_id").alias("account_id_1"), F.greatest("account_id", "its_id").alias("account_id_2"), "similarity"
     )
