@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from arrecon.operators import open_items
 from arrecon.plans import jobs
 from tests.compare import canonical_rows
 
@@ -138,6 +139,28 @@ def test_rollforward_has_every_month(spark, rows):
     same(jobs.receivables_rollforward(spark, rows.base), expected)
 
 
+def test_rollforward_of_odd_lines(spark):
+    """Made-up lines: a term without id or amount, matches to missing and undated rows, and a debtor held twice."""
+    day = dt.datetime
+    term = ("W", "C", "1", "K")
+    lines = [
+        (None, *term, None, "a", day(2021, 3, 9), None, Decimal(5)),
+        (1, *term, 4, "a", day(2021, 4, 1), None, Decimal(7)),
+        (2, *term, 9, "a", day(2021, 4, 2), None, Decimal(1)),
+        (3, *term, 5, "a", day(2021, 4, 3), None, None),
+        (6, *term, None, None, day(2021, 4, 3), None, Decimal(3)),
+        (4, "S", None, None, None, None, None, None, day(2021, 4, 30), Decimal(7)),
+        (5, None, None, None, None, None, None, None, None, None),
+    ]
+    names = "id long, type string, status string, entry_number string, transaction_type string, match_id long, debtor_number string"
+    table = spark.createDataFrame(lines, names + ", invoice_date timestamp_ntz, value_date timestamp_ntz, amount_dc decimal(19,4)")
+    accounts = spark.createDataFrame([("a", "x", "C"), ("a", "y", "C"), (None, "z", "C")], "debtor_number string, debtor_code string, account_type string")
+    found = open_items.receivables_rollforward(table, accounts, day(2021, 5, 12))
+    months = [(dt.date(2021, 3, 1), 0, 5, 0, 5), (dt.date(2021, 4, 1), 5, 8, 7, 6), (dt.date(2021, 5, 1), 6, 0, 1, 5)]
+    assert sorted(tuple(r) for r in found.collect()) == [("a", *m) for m in months]
+    assert open_items.receivables_rollforward(table.limit(0), accounts, day(2021, 5, 12)).count() == 0
+
+
 def test_clearing_groups_are_connected(spark, rows):
     lines = {r["id"]: r for r in rows.posted + rows.settled}
     group = {i: i for i in lines}

@@ -16,6 +16,15 @@ def test_ledger_scans(spark, small_dir, query, most):
     assert 0 < len(scans) <= most
 
 
+def test_rollforward_shuffles_the_ledger_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows what it reuses only once it has run
+    try:
+        plan = jobs.receivables_rollforward(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("query, code", [(jobs.posted_terms, "W"), (jobs.matched_totals, "W"), (jobs.live_settlements, "S")])
 def test_types_are_filtered_by_the_reader(spark, small_dir, query, code):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
